@@ -86,11 +86,12 @@ def undirected_simple(edges: DataFrame, src: str = "src", dst: str = "dst") -> D
 
 def average_degree(simple: DataFrame) -> DataFrame:
     """One row: nodes V, edges E and 2E / V of a simple undirected graph ``(u, v)``."""
-    e = simple.agg(F.count("*").alias("edges"))
-    v = simple.select(F.explode(F.array("u", "v")).alias("n")).agg(
-        F.count_distinct("n").alias("nodes")
+    ends = simple.select(F.explode(F.array("u", "v")).alias("n"), F.col("u") < F.col("v"))
+    counts = ends.agg(
+        F.count_distinct("n").alias("nodes"),
+        (F.count("*") / 2).cast("bigint").alias("edges"),
     )
-    return v.crossJoin(e).select(
+    return counts.select(
         F.col("nodes").cast("bigint"),
         F.col("edges").cast("bigint"),
         F.try_divide(2.0 * F.col("edges"), F.col("nodes")).alias("average_degree"),

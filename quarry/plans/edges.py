@@ -64,8 +64,9 @@ def rank_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_degree_max_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree of every source and the largest node id (the same on every row)."""
     edges = rank_edges(spark, tables_dir)
-    return out_degrees(edges).crossJoin(F.broadcast(max_node_id(edges))).select(
-        "src", "out_degree", "max_node_id"
+    top = max_node_id(edges).first()[0]
+    return out_degrees(edges).select(
+        "src", "out_degree", F.lit(top).cast("bigint").alias("max_node_id")
     )
 
 
@@ -80,10 +81,8 @@ def teleport_weights_for(spark: SparkSession, num_nodes: int, seed: int = 100) -
     nodes = spark.range(num_nodes).select(
         F.col("id").alias("node"), seeded_uniform(seed, F.col("id")).alias("h")
     )
-    total = nodes.agg(F.sum("h").alias("total"))
-    return nodes.crossJoin(F.broadcast(total)).select(
-        "node", (F.col("h") / F.col("total")).alias("weight")
-    )
+    total = nodes.agg(F.sum("h")).first()[0]
+    return nodes.select("node", (F.col("h") / F.lit(total)).alias("weight"))
 
 
 def teleport_weights(spark: SparkSession, tables_dir: str, seed: int = 100) -> DataFrame:

@@ -60,8 +60,8 @@ def province_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _province_year_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every province x year 2010..2015 with its count, zeros included."""
     counts = province_year_counts(spark, tables_dir)
-    grid = read_table(spark, tables_dir, "provinces").select("province", "region").crossJoin(
-        F.broadcast(spark.createDataFrame([(y,) for y in YEARS], "year int"))
+    grid = read_table(spark, tables_dir, "provinces").select(
+        "province", "region", F.explode(F.array(*[F.lit(y) for y in YEARS])).alias("year")
     )
     return grid.join(counts.drop("region"), ["province", "year"], "left").select(
         "province", "region", "year", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
@@ -164,9 +164,9 @@ def series_rescaled(spark: SparkSession, tables_dir: str) -> DataFrame:
     stack = F.array(*[F.struct(F.lit(name).alias("series"), F.col(c).alias("x"))
                       for name, c in SERIES])
     long = yearly.select("year", "estimated_deaths", F.inline(stack))
-    hi = long.agg(F.max("x").alias("hi"))
-    x, h = F.col("x").cast("double"), F.col("hi").cast("double")
-    return long.crossJoin(F.broadcast(hi)).select(
+    top = long.agg(F.max("x")).first()[0]
+    x, h = F.col("x").cast("double"), F.lit(top).cast("double")
+    return long.select(
         "year", "series", F.col("x").cast("bigint").alias("x"),
         F.when(h > 0, x / h).alias("linear"),
         F.when(h > 0, F.sqrt(x) / F.sqrt(h)).alias("sqrt_scaled"),
