@@ -24,18 +24,23 @@ NODE_COLUMNS = ["tree", "node_id", "depth", "n_rows", "positives", "feature", "t
                 "prediction"]
 
 
+def _xlogx(x: Column) -> Column:
+    return F.when(x > 0, x * F.log2(x)).otherwise(F.lit(0.0))
+
+
+def _spread(m: Column, q: Column) -> Column:
+    """m log m - q log q - (m - q) log (m - q): ``m`` times the entropy of q positives in m."""
+    m, q = m.cast("double"), q.cast("double")
+    return _xlogx(m) - _xlogx(q) - _xlogx(m - q)
+
+
 def binary_entropy(n: Column, pos: Column) -> Column:
     """Entropy in bits of a set of ``n`` rows of which ``pos`` have a non-zero label.
 
+    -p log p - q log q with p = pos / n equals (n log n - pos log pos - neg log neg) / n;
     0 for a pure or empty set (0 log 0 taken as 0).
     """
-    p = F.try_divide(pos.cast("double"), n.cast("double"))
-    q = F.lit(1.0) - p
-
-    def term(x: Column) -> Column:
-        return F.when(x > 0, -x * F.log2(x)).otherwise(F.lit(0.0))
-
-    return F.when(n > 0, term(p) + term(q)).otherwise(F.lit(0.0))
+    return F.when(n > 0, _spread(n, pos) / n.cast("double")).otherwise(F.lit(0.0))
 
 
 def entropy_of(df: DataFrame, label: str = "y") -> DataFrame:
@@ -51,14 +56,31 @@ def entropy_of(df: DataFrame, label: str = "y") -> DataFrame:
 
 
 def information_gain(n: Column, pos: Column, nl: Column, pl: Column) -> Column:
-    """Gain of splitting (n, pos) into a left side (nl, pl) and the rest."""
-    nr, pr = n - nl, pos - pl
-    nd = n.cast("double")
-    return (
-        binary_entropy(n, pos)
-        - nl.cast("double") / nd * binary_entropy(nl, pl)
-        - nr.cast("double") / nd * binary_entropy(nr, pr)
-    )
+    """Gain of splitting (n, pos) into a left side (nl, pl) and the rest.
+
+    H(S) - |L|/|S| H(L) - |R|/|S| H(R) = (spread(S) - spread(L) - spread(R)) / |S|.
+    """
+    gain = (_spread(n, pos) - _spread(nl, pl) - _spread(n - nl, pos - pl)) / n.cast("double")
+    return F.when(n > 0, gain).otherwise(F.lit(0.0))
+
+
+def _xlogx_sql(x: str) -> str:
+    return f"(CASE WHEN {x} > 0 THEN {x} * log2({x}) ELSE 0D END)"
+
+
+def _spread_sql(m: str, q: str) -> str:
+    return f"({_xlogx_sql(m)} - {_xlogx_sql(q)} - {_xlogx_sql(f'({m} - {q})')})"
+
+
+def gain_sql(n: str, pos: str, nl: str, pl: str) -> str:
+    """SQL text of ``information_gain`` over double columns.
+
+    The per-feature gain expressions are wide; as SQL text each is built in one call instead of
+    dozens of Column operations.
+    """
+    right = _spread_sql(f"({n} - {nl})", f"({pos} - {pl})")
+    return (f"CASE WHEN {n} > 0 THEN ({_spread_sql(n, pos)} - {_spread_sql(nl, pl)} - {right}) "
+            f"/ {n} ELSE 0D END")
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -110,8 +132,8 @@ def _split_counts(rows, stats, features, label, group, max_groups):
     splits = stats.join(lefts, list(group))
     return splits.select(
         "*",
-        *[information_gain(F.col("n"), F.col("pos"), F.col(f"left_{i}"), F.col(f"left_pos_{i}"))
-          .alias(f"gain_{i}") for i in range(len(features))],
+        *[F.expr(gain_sql("n", "pos", f"left_{i}", f"left_pos_{i}")).alias(f"gain_{i}")
+          for i in range(len(features))],
     )
 
 
@@ -122,23 +144,30 @@ def _small(df: DataFrame) -> bool:
 def best_split_columns(num_features: int) -> tuple[Column, Column]:
     """(best feature index, its threshold): highest gain rounded to 12 decimals among features
     with both sides nonempty, lowest index on ties; NULL when no feature qualifies."""
-    cands = []
-    for i in range(num_features):
-        ok = (F.col(f"left_{i}") > 0) & (F.col(f"left_{i}") < F.col("n"))
-        cands.append(F.when(ok, F.struct(F.round(F.col(f"gain_{i}"), 12).alias("g"),
-                                         F.lit(-i).alias("neg_i"))))
-    best = F.greatest(*cands) if num_features > 1 else cands[0]
+    cands = ", ".join(
+        f"CASE WHEN left_{i} > 0 AND left_{i} < n THEN "
+        f"named_struct('g', round(gain_{i}, 12), 'neg_i', {-i}) END"
+        for i in range(num_features)
+    )
+    best = F.expr(f"greatest({cands})") if num_features > 1 else F.expr(cands)
     idx = -best.getField("neg_i")
-    thr = F.get(F.array(*[F.col(f"mean_{i}") for i in range(num_features)]), idx)
+    means = ", ".join(f"mean_{i}" for i in range(num_features))
+    thr = F.get(F.expr(f"array({means})"), idx)
     return idx, thr
 
 
 def grow_trees(
     spark: SparkSession, rows: DataFrame, features: Sequence[str], label: str = "y",
-    max_depth: int = 5, checkpoint_every: int = 2,
+    max_depth: int = 5, checkpoint_every: int = 4,
 ) -> DataFrame:
     """Grow one tree per ``tree`` id of ``rows`` (columns ``tree``, ``w``, features, label).
 
+    Each level runs one job: the two grouped aggregations and the split choice. Its result,
+    one row per node of the level (at most trees x 2^depth rows), is collected to the driver;
+    the next level's rows are routed to their child nodes by a broadcast join with the inner
+    nodes. Row assignments are kept in memory and checkpointed every ``checkpoint_every``
+    levels, so lineage stays short.
+
     Returns the node table: ``tree, node_id, depth, n_rows, positives, feature, threshold,
     prediction`` (feature and threshold NULL at leaves, prediction NULL at inner nodes).
     """
@@ -146,44 +175,51 @@ def grow_trees(
     group = ["tree", "node"]
     n_trees = rows.select("tree").distinct().count()
     active = rows.select("tree", "w", *features, label).withColumn("node", F.lit(1).cast("bigint"))
-    levels: list[DataFrame] = []
+    collected: list = []
+    held: list[DataFrame] = []
     for depth in range(max_depth + 1):
         bound = n_trees * 2 ** depth
-        stats, splits = split_candidates(active, features, label, group, bound)
+        _, splits = split_candidates(active, features, label, group, bound)
         idx, thr = best_split_columns(nf)
-        pure = (F.col("pos") == 0) | (F.col("pos") == F.col("n"))
+        stop = F.expr(f"pos = 0 OR pos = n OR identical OR {str(depth >= max_depth).lower()}")
         decided = splits.select(
-            *group, "n", "pos", "identical",
-            F.when(pure | F.col("identical") | F.lit(depth >= max_depth), F.lit(None))
-            .otherwise(idx).cast("int").alias("feature"),
-            F.when(pure | F.col("identical") | F.lit(depth >= max_depth), F.lit(None))
-            .otherwise(thr).alias("threshold"),
-        )
-        decided = _checkpoint(decided.select(
             "tree", F.col("node").alias("node_id"), F.lit(depth).alias("depth"),
             F.round(F.col("n")).cast("bigint").alias("n_rows"),
             F.round(F.col("pos")).cast("bigint").alias("positives"),
-            "feature", "threshold",
-            F.when(F.col("feature").isNull(),
-                   (F.col("pos") * 2 > F.col("n")).cast("int")).alias("prediction"),
-        ))
-        levels.append(decided)
-        inner = decided.filter(F.col("feature").isNotNull()).select(
-            "tree", F.col("node_id").alias("node"), "feature", "threshold"
-        )
-        if inner.count() == 0:
+            F.when(stop, F.lit(None)).otherwise(idx).cast("int").alias("feature"),
+            F.when(stop, F.lit(None)).otherwise(thr).alias("threshold"),
+            (F.col("pos") * 2 > F.col("n")).cast("int").alias("_majority"),
+        ).collect()
+        level = [
+            (r.tree, r.node_id, r.depth, r.n_rows, r.positives, r.feature, r.threshold,
+             None if r.feature is not None else r._majority)
+            for r in decided
+        ]
+        collected.extend(level)
+        inner = [(t, node, f, th) for t, node, _, _, _, f, th, _ in level if f is not None]
+        if not inner:
             break
-        small = n_trees * 2 ** depth <= BROADCAST_ROW_LIMIT
-        moved = active.join(F.broadcast(inner) if small else inner, group).select(
+        routes = spark.createDataFrame(inner, "tree int, node bigint, feature int, threshold double")
+        moved = active.join(F.broadcast(routes), group).select(
             "tree", "w", *features, label,
             (F.col("node") * 2 + (_feature_value(features, F.col("feature")) > F.col("threshold"))
              .cast("bigint")).alias("node"),
         )
-        active = _checkpoint(moved) if (depth + 1) % checkpoint_every == 0 else moved.persist()
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select(*NODE_COLUMNS)
+        if (depth + 1) % checkpoint_every == 0:
+            active = _checkpoint(moved)
+            for old in held:
+                old.unpersist()
+            held = []
+        else:
+            active = moved.persist()
+            held.append(active)
+    for old in held:
+        old.unpersist()
+    return spark.createDataFrame(
+        collected,
+        "tree int, node_id bigint, depth int, n_rows bigint, positives bigint, feature int, "
+        "threshold double, prediction int",
+    )
 
 
 def predict(
@@ -192,8 +228,9 @@ def predict(
 ) -> DataFrame:
     """Walk each row (with a ``tree`` column) from the root of its tree to a leaf.
 
-    The node table is bounded by the tree size, so it is broadcast to every level's join.
-    Rows with a NULL feature value get a NULL prediction.
+    The node table holds at most trees x 2^(max_depth + 1) rows, a bound fixed by the
+    parameters, so it is broadcast to every level's join. Rows with a NULL feature value get a
+    NULL prediction.
     """
     table = nodes.select("tree", F.col("node_id").alias("node"), "feature", "threshold",
                          "prediction")

@@ -276,9 +276,9 @@ def forest_grid_search(spark: SparkSession, tables_dir: str, trees=(10, 100, 100
                                 featureSubsetStrategy="sqrt", seed=100, cacheNodeIds=True,
                                 maxMemoryInMB=1024)
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths)).build()
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold",
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=4)
+                        parallelism=8)
     model = cv.fit(train)
     results = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m))
                for pm, m in zip(grid, model.avgMetrics)]
