@@ -6,12 +6,12 @@ inventory lines. Responses are refetched, so a set may have several; the newest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import hex_byte, seeded_uniform
 from quarry.operators.graph import average_degree, bfs_distance_stats, undirected_simple
-from quarry.operators.relational import BROADCAST_ROW_LIMIT, latest_per_key, top_n_per_group
+from quarry.operators.relational import latest_per_key, top_n_per_group
 from quarry.plans.catalog import largest_set_page
 from quarry.session import output_dir
 from quarry.sources.sinks import upsert_latest, write_table
@@ -20,11 +20,14 @@ from quarry.sources.tables import read_table
 LINE_COLUMNS = ["set_num", "fetched_at", "line_no", "quantity", "part_num", "part_name", "rgb"]
 
 
-def flatten_lines(responses: DataFrame) -> DataFrame:
-    """One row per inventory line of each response, with its 0-based position ``line_no``."""
-    lines = responses.select(
-        "set_num", "fetched_at", F.posexplode("results").alias("line_no", "line")
-    )
+def flatten_lines(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per inventory line of each response, with its 0-based position ``line_no``.
+
+    With ``keep_empty`` an empty or NULL response still gives one row, with a NULL
+    ``line_no``, so that it can win as a set's newest fetch.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    lines = responses.select("set_num", "fetched_at", explode("results").alias("line_no", "line"))
     return lines.select(
         "set_num",
         "fetched_at",
@@ -36,21 +39,37 @@ def flatten_lines(responses: DataFrame) -> DataFrame:
     )
 
 
-def distinct_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses without exact repeats: rows equal in (set_num, fetched_at) are copies."""
-    responses = read_table(spark, tables_dir, "set_inventories")
-    return latest_per_key(responses, ["set_num", "fetched_at"], [F.col("set_num")])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Lines of exact repeated responses once: rows equal in (set_num, fetched_at) are copies."""
+    return lines.dropDuplicates(["set_num", "fetched_at", "line_no"])
 
 
-def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest response of every set."""
-    responses = read_table(spark, tables_dir, "set_inventories")
-    return latest_per_key(responses, ["set_num"], [F.desc("fetched_at")])
+def inventory_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every distinct response, read with the declared nested schema.
 
+    Responses are flattened inside the scan tasks; only flat line rows are shuffled.
+    """
+    return distinct_lines(flatten_lines(read_table(spark, tables_dir, "set_inventories")))
 
-def inventory_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line of every distinct response, read with the declared nested schema."""
-    return flatten_lines(distinct_responses(spark, tables_dir))
+
+def latest_lines(responses: DataFrame) -> DataFrame:
+    """Lines of each set's newest response (a newest response that is empty gives none).
+
+    Flat lines plus one marker row per empty response are partitioned once by set; the newest
+    fetch time, the removal of repeated responses and any later per-set ranking all reuse that
+    partitioning.
+    """
+    lines = flatten_lines(responses, keep_empty=True)
+    newest = F.max("fetched_at").over(Window.partitionBy("set_num"))
+    kept = lines.withColumn("_newest", newest).filter(
+        (F.col("fetched_at") == F.col("_newest")) & F.col("line_no").isNotNull()
+    ).drop("_newest")
+    return distinct_lines(kept)
+
+
+def latest_responses_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the newest response of every set."""
+    return latest_lines(read_table(spark, tables_dir, "set_inventories"))
 
 
 def latest_set_inventory(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -64,12 +83,12 @@ def latest_set_inventory(spark: SparkSession, tables_dir: str, table: str | None
 
 
 def kept_lines(latest: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` highest-quantity usable lines of each set's newest response.
+    """The ``n`` highest-quantity usable lines of each set, from its newest response's lines.
 
     Lines without part number or colour are skipped; ties go to the lower part number, then the
     upper-cased colour, then the earlier line. ``rgb`` comes back upper-cased.
     """
-    lines = flatten_lines(latest).filter(
+    lines = latest.filter(
         F.col("part_num").isNotNull() & F.col("rgb").isNotNull()
     ).withColumn("rgb", F.upper("rgb"))
     order = [F.desc("quantity"), F.asc("part_num"), F.asc_nulls_last("rgb"), F.asc("line_no")]
@@ -80,7 +99,7 @@ def kept_lines(latest: DataFrame, n: int = 20) -> DataFrame:
 
 def top_parts_per_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty highest-quantity lines of each set's newest response."""
-    return kept_lines(latest_responses(spark, tables_dir)).select(
+    return kept_lines(latest_responses_lines(spark, tables_dir)).select(
         "set_num", "rank", "part_num", "rgb", "quantity"
     )
 
@@ -90,9 +109,10 @@ def _chosen_lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     chosen = largest_set_page(read_table(spark, tables_dir, "brick_sets")).select(
         F.col("rank").alias("set_rank"), "set_num", F.col("name").alias("set_name")
     )
-    latest = latest_responses(spark, tables_dir).join(
+    responses = read_table(spark, tables_dir, "set_inventories").join(
         F.broadcast(chosen.select("set_num")), "set_num", "left_semi"
     )
+    latest = latest_lines(responses)
     lines = kept_lines(latest).join(F.broadcast(chosen), "set_num")
     return chosen, lines.withColumn(
         "target", F.concat(F.col("part_num"), F.lit("_"), F.col("rgb"))
