@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "ascii_lower", "band_of_total", "degree_class", "epoch_utc_date", "fingerprint_key",
+    "WHITE_SPACE", "ascii_lower", "band_of_total", "degree_class", "epoch_utc_date", "fingerprint_key",
     "flag_above", "flag_keywords", "fold_accents", "hash_uniform", "hex_byte", "log_bucket",
     "log_value", "parse_long", "percent", "seeded_uniform", "strip_space", "tokens", "utc_date",
 ]
@@ -18,14 +18,22 @@ _MICROS_PER_DAY = 86_400_000_000
 _SECONDS_PER_DAY = 86_400
 
 
+# White-space characters, as matched by the regular expression class \s.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space of every kind (tabs included)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_long(c: Column) -> Column:
-    """A decimal integer (optional sign, digits only) as BIGINT; NULL if not one or too large."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    """A decimal integer (optional sign, ASCII digits only) as BIGINT; NULL if the text is not
+    one (decimals, exponents, hex, other digits) or does not fit 64 bits.
+
+    ``try_cast`` to BIGINT is strict in exactly this way, so no pattern match is needed.
+    """
+    return c.try_cast("bigint")
 
 
 def hash_uniform(text: Column) -> Column:

@@ -3,10 +3,15 @@ degree differences, rank scores and breadth-first distance statistics."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import BROADCAST_ROW_LIMIT
+from quarry.session import shared_dir
+from quarry.sources.sinks import bucketed_table
 
 
 def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -124,20 +129,21 @@ def pagerank(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = edges.groupBy("src", "dst").agg(F.count("*").cast("double").alias("mult"))
     out = weighted.groupBy("src").agg(F.sum("mult").alias("out_deg"))
-    links = _checkpoint(
+    # Written once, bucketed by source, to the shared folder: every round joins it with the
+    # scores in place (only the scores move), and it outlives lost executors.
+    links = bucketed_table(
         weighted.join(out, "src").select(
             "src", "dst", (F.col("mult") / F.col("out_deg")).alias("share")
-        ).repartition(parts, "src")
+        ),
+        f"{shared_dir(spark)}/quarry-tmp/links-{uuid.uuid4().hex[:12]}", "src", parts,
     )
     nodes = spark.range(num_nodes).withColumnRenamed("id", "node")
     if teleport is None:
         base = nodes.select("node", F.lit((1.0 - damping) / num_nodes).alias("base"))
     else:
         base = teleport.select("node", (F.lit(1.0 - damping) * F.col("weight")).alias("base"))
-    base = _checkpoint(base.repartition(parts, "node"))
-    scores = _checkpoint(
-        nodes.select("node", F.lit(1.0 / num_nodes).alias("score")).repartition(parts, "node")
-    )
+    base = base.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = base.select("node", F.lit(1.0 / num_nodes).alias("score"))
     held: list[DataFrame] = []
     for i in range(rounds):
         flow = (
@@ -156,8 +162,9 @@ def pagerank(
                 old.unpersist()
             held = []
         else:
-            scores = nxt.persist()
+            scores = nxt.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(scores)
+    base.unpersist()
     return scores
 
 
@@ -169,9 +176,9 @@ def bfs_distance_stats(
     From every source (all nodes unless ``sources (node)`` is given) the frontier is expanded
     one hop per round. On an undirected graph a node first reached at distance d + 1 cannot lie
     at distance d - 1 or d, so each round only needs the last two frontiers, not every visited
-    pair. All frames are hash-partitioned by source: the adjacency is broadcast (it must fit; its
-    size is checked) and the de-duplication of a round groups by (source, node), which needs no
-    further shuffle.
+    pair. The adjacency is broadcast when its checked row count allows; each round then costs
+    one shuffle, the de-duplication of (source, node) pairs of the new frontier against the two
+    previous ones, and per-round counts are the only values that reach the driver.
 
     Returns one row: ``sources``, ``pairs`` (ordered pairs u != v joined by a path),
     ``sum_dist`` and ``max_dist`` (0 when no pair is connected).

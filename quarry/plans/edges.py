@@ -12,7 +12,7 @@ from quarry.operators.graph import (
 )
 from quarry.operators.relational import top_k
 from quarry.session import output_dir
-from quarry.sources.edges import classify_lines, non_negative, parse_edges
+from quarry.sources.edges import classify_lines, non_negative, parse_edges, read_edge_list
 from quarry.sources.sinks import write_delimited, write_table
 from quarry.sources.tables import read_table
 
@@ -143,7 +143,7 @@ def run_rank_job(
     if input_path.endswith(".parquet"):
         lines = spark.read.schema("line string").parquet(input_path)
     else:
-        lines = spark.read.text(input_path).withColumnRenamed("value", "line")
+        lines = read_edge_list(spark, input_path)
     edges = non_negative(parse_edges(lines)).select("src", "dst")
     top = top_scores(rank_scores(spark, edges, variant, rounds, damping, seed), k)
     write_delimited(top.orderBy("rank").select("node_id", "score"), output, header=True,

@@ -14,7 +14,7 @@ from quarry.operators.graph import average_degree, bfs_distance_stats, undirecte
 from quarry.operators.relational import latest_per_key, top_n_per_group
 from quarry.plans.catalog import largest_set_page
 from quarry.session import output_dir
-from quarry.sources.sinks import upsert_latest, write_table
+from quarry.sources.sinks import export_graph, upsert_latest, write_table
 from quarry.sources.tables import read_table
 
 LINE_COLUMNS = ["set_num", "fetched_at", "line_no", "quantity", "part_num", "part_name", "rgb"]
@@ -155,7 +155,9 @@ def brick_graph_edges(spark: SparkSession, tables_dir: str, out: str | None = No
     out = out or output_dir(spark, "brick_graph")
     write_table(graph_edges(spark, tables_dir), f"{out}/edges")
     brick_graph_vertices(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    export_graph(spark.read.parquet(f"{out}/vertices"), edges, f"{out}/graph_csv", fmt="csv")
+    return edges
 
 
 def simple_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,8 @@ def line_kind_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def non_negative(edges: DataFrame) -> DataFrame:
     """Edges whose two endpoint ids are both zero or more."""
     return edges.filter((F.col("src") >= 0) & (F.col("dst") >= 0))
+
+
+def read_edge_list(spark, path: str) -> DataFrame:
+    """Edge-list text files (one edge per line, ``%`` comments) as a ``line`` column."""
+    return spark.read.text(path).withColumnRenamed("value", "line")

@@ -85,3 +85,35 @@ def upsert_latest(
     target = f"{path}/snapshot={nxt}"
     latest.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def bucketed_table(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` to ``path`` hash-bucketed by ``key`` and read it back as a table.
+
+    Joins and aggregations on ``key`` then read each bucket in place: the table is never
+    shuffled again, and, being written to shared storage, it survives the loss of executors.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    name = f"quarry_bucketed_{uuid.uuid4().hex[:12]}"
+    (
+        df.write.mode("errorifexists")
+        .option("path", path)
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
+def export_graph(vertices: DataFrame, edges: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a graph as two datasets, ``<path>/vertices`` and ``<path>/edges``, in ``fmt``
+    ('parquet' or 'csv' with a header)."""
+    for name, df in (("vertices", vertices), ("edges", edges)):
+        writer = df.write.mode("overwrite")
+        if fmt == "csv":
+            writer.option("header", True).csv(f"{path}/{name}")
+        else:
+            writer.format(fmt).save(f"{path}/{name}")
+    return path

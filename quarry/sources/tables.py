@@ -61,3 +61,29 @@ def read_csv_typed(
     if sep == "\t":
         reader = reader.option("quote", "")
     return reader.option("sep", sep).csv(path)
+
+
+def read_csv_header(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """CSV with a header line; numeric columns are typed by ``schema`` or, without one, by
+    inference (names such as ``8.0+`` are kept and need backticks in expressions)."""
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def read_json_responses(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Saved API responses (one JSON document per file) with a declared nested schema; the
+    file each response came from is kept as ``source_file``."""
+    return (
+        spark.read.schema(schema).option("multiLine", True).json(path)
+        .select("*", "_metadata.file_path")
+        .withColumnRenamed("file_path", "source_file")
+    )
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
+    """Register each DataFrame as a temporary view under its keyword name, replacing any view
+    of that name, so the tables can be queried with ``spark.sql``."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return sorted(frames)
