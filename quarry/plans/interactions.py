@@ -118,6 +118,24 @@ def monthly_active_users_approx(
     )
 
 
+def interaction_pair_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of distinct ordered (answerer, questioner) pairs whose reverse pair also occurs.
+
+    Pairs are made distinct first (a partial aggregation absorbs repeated pairs), then matched
+    with their reverses by an equi-join on the swapped key; no pair is compared with any other.
+    """
+    pairs = valid_interactions(spark, tables_dir).select(
+        F.col("answerer").alias("a"), F.col("questioner").alias("q")
+    ).distinct()
+    reverse = pairs.select(F.col("q").alias("a"), F.col("a").alias("q"), F.lit(1).alias("_rev"))
+    marked = pairs.join(reverse, ["a", "q"], "left")
+    counts = marked.agg(F.count("*").alias("pairs"), F.count("_rev").alias("reciprocated"))
+    return counts.select(
+        F.col("pairs").cast("bigint"), F.col("reciprocated").cast("bigint"),
+        F.try_divide(F.col("reciprocated").cast("double"), F.col("pairs")).alias("reciprocity"),
+    )
+
+
 _VALID = "answerer IS NOT NULL AND questioner IS NOT NULL AND answerer <> questioner"
 
 # Reference SQL (DuckDB dialect) over views named after the tables.
@@ -177,3 +195,14 @@ SELECT node, degree,
          AS degree_class
 FROM d
 """
+
+INTERACTION_PAIR_RECIPROCITY_SQL = f"""
+WITH p AS (SELECT DISTINCT answerer AS a, questioner AS q FROM interactions WHERE {_VALID})
+SELECT count(*) AS pairs,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p r WHERE r.a = p.q AND r.q = p.a))
+         AS reciprocated,
+       CASE WHEN count(*) > 0 THEN
+         (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p r WHERE r.a = p.q AND r.q = p.a)))
+         / count(*) END AS reciprocity
+FROM p
+"""

@@ -18,6 +18,7 @@ CASES = [
     (q.monthly_interactions, q.MONTHLY_INTERACTIONS_SQL),
     (q.top_active_users, q.TOP_ACTIVE_USERS_SQL),
     (q.interaction_node_degrees, q.INTERACTION_NODE_DEGREES_SQL),
+    (q.interaction_pair_reciprocity, q.INTERACTION_PAIR_RECIPROCITY_SQL),
 ]
 
 
