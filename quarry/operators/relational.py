@@ -66,8 +66,8 @@ def dense_index(
     Rows are cut into ``buckets`` value ranges at approximate quantiles of ``order``; each range
     is numbered by its own window task, and a small table of per-range counts gives the offsets.
     """
-    splits = sorted(set(df.approxQuantile(order, [i / buckets for i in range(1, buckets)],
-                                          relative_error)))
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = sorted(set(df.approxQuantile(order, probs, relative_error))) if probs else []
     bucket = F.lit(0)
     for s in splits:
         bucket = bucket + (F.col(order) > F.lit(s)).cast("int")
