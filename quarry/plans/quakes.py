@@ -50,6 +50,23 @@ def province_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.select("event_id", "province", "region", "year")
 
 
+def quake_deaths_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current events and their summed deaths (NULL counted as 0) per region and UTC year,
+    for events whose province matches the provinces table."""
+    events = current_events(read_table(spark, tables_dir, "quake_events"))
+    provinces = read_table(spark, tables_dir, "provinces").select(
+        "region", F.lower(F.col("province")).alias("_key")
+    )
+    matched = events.select(
+        "event_id", "deaths", F.lower(F.trim(F.col("province"))).alias("_key"),
+        F.year(utc_date(F.col("occurred_at"))).alias("year"),
+    ).join(F.broadcast(provinces), "_key")
+    return matched.groupBy("region", "year").agg(
+        F.count("*").alias("events"),
+        F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"),
+    )
+
+
 def province_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct current events per (province, year), with the province's region."""
     return province_events(spark, tables_dir).groupBy("province", "region", "year").agg(
@@ -264,3 +281,10 @@ SELECT year, series, x,
        CASE WHEN estimated_deaths > 0 THEN ln(estimated_deaths / 2.0) - 2 END AS deaths_size
 FROM l, h
 """
+
+QUAKE_DEATHS_BY_REGION_YEAR_SQL = "WITH " + _CURRENT_SQL + """,
+m AS (SELECT p.region, CAST(year(c.occurred_at) AS INTEGER) AS year, c.deaths
+      FROM cur c JOIN provinces p ON lower(trim(c.province)) = lower(p.province))
+SELECT region, year, count(*) AS events, CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths
+FROM m GROUP BY region, year
+"""

@@ -26,6 +26,7 @@ CASES = [
     (quakes.region_year_pivot, quakes.REGION_YEAR_PIVOT_SQL),
     (quakes.yearly_magnitude_series, quakes.YEARLY_MAGNITUDE_SERIES_SQL),
     (quakes.series_rescaled, quakes.SERIES_RESCALED_SQL),
+    (quakes.quake_deaths_by_region_year, quakes.QUAKE_DEATHS_BY_REGION_YEAR_SQL),
 ]
 
 
