@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUN_ID = uuid.uuid4().hex[:12]
 
@@ -38,3 +38,12 @@ def state_dir(spark: SparkSession, name: str) -> str:
     Restarting the stream with the same folder resumes from the progress recorded there.
     """
     return f"{shared_dir(spark)}/quarry-streams/{_RUN_ID}/{name}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and cut off from its lineage.
+
+    The copy outlives the executors that computed it, so later steps can read it more than once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
