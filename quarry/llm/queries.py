@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing
+from quarry.llm import language, packing, simhash
 
 SEQUENCE_TOKENS = 1024
 
@@ -21,6 +21,35 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _remainder(divisor: int) -> Column:
+    """A fixed pseudo-random remainder of each document's id, for holding documents out."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    found = language.predicted_language(F.col("text"), language_model(documents.where(~held_out)))
+    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"
+    )
+
+
+def language_model(labelled: DataFrame) -> language.PieceModel:
+    """Language models over the public multilingual vocabulary."""
+    ranks = packing.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return language.fit_languages(labelled, ranks)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate class of every document."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"))
