@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, packing, simhash
+from quarry.llm import decontamination, language, packing, simhash
 
 SEQUENCE_TOKENS = 1024
 
@@ -21,6 +21,12 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, one row per document and item."""
+    leaks = decontamination.leaked_items(F.col("text"), _table(spark, tables_dir, "benchmark"))
+    return _table(spark, tables_dir, "documents").select("doc_id", F.inline(leaks))
+
+
 def _remainder(divisor: int) -> Column:
     """A fixed pseudo-random remainder of each document's id, for holding documents out."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor

@@ -95,10 +95,10 @@ def hashed_words(texts: pa.Array) -> Words:
     return Words(hashes, rows, starts, ends)
 
 
-def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` consecutive words; the last size - 1 words begin none."""
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Rolling hash of every run of ``size`` consecutive words, whatever texts they belong to."""
     n = max(0, len(hashes) - size + 1)
-    total = np.zeros(n, np.uint64)
-    for k in range(size):
-        total = total * np.uint64(_BASE) + hashes[k : k + n]
-    return mixed(total)
+    powers, inverses = _powers(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return mixed((sums[size : size + n] - sums[:n]) * inverses[:n])
