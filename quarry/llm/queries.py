@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language, packing, simhash
+from quarry.llm import decontamination, extraction, language, packing, quality, secrets, simhash
 
 SEQUENCE_TOKENS = 1024
+RULE_SAMPLE_ROWS = 2000  # on which the order of the quality rules is estimated
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,20 @@ def _remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes all rules."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    sample = documents.sample(min(1.0, RULE_SAMPLE_ROWS / max(1, documents.count())), 7)
+    rules = quality.ordered(quality.with_measures(sample), quality.standard_rules())
+    measured = quality.with_measures(documents)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rejected = F.when(~F.col("base_failed"), quality.first_rejection(rules))
+    return measured.withColumn("base_failed", failed).withColumn("rejected_by", rejected).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by",
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is held out from learning."""
     documents = _table(spark, tables_dir, "documents")
@@ -56,6 +71,27 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where credentials stand in each document, with counts of the strong kinds."""
+    found = secrets.with_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def count(order: int) -> Column:
+        return F.size(F.filter("strong", lambda span: span["kind"] == order)).cast("long")
+
+    return found.select(
+        "doc_id", *[count(i).alias(f"n_{kind}") for i, (kind, *_) in enumerate(secrets.STRONG)], F.sha2(secrets.listed(F.col("strong")), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extraction.with_main_text(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"))
