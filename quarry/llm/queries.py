@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, extraction, language, packing, quality, secrets, simhash
+from quarry.llm import decontamination, extraction, language, packing, quality, scoring, secrets, simhash
 
 SEQUENCE_TOKENS = 1024
 RULE_SAMPLE_ROWS = 2000  # on which the order of the quality rules is estimated
@@ -84,6 +84,17 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of them is held out from learning."""
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(_remainder(5) == 1, F.lit(False)).alias("held_out"), "text"
+    )
+    model, counts = scoring.fit_language_model(documents.where(~F.col("held_out")).select("text"))
+    return scoring.with_scores(documents, model, counts).withColumn(
+        "train_tokens", F.lit(model.total).cast("long")
+    )
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
