@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, extraction, language, packing, quality, scoring, secrets, simhash
+from quarry.llm import decontamination, extraction, language, packing, paragraphs, quality, scoring, secrets, simhash
 
 SEQUENCE_TOKENS = 1024
 RULE_SAMPLE_ROWS = 2000  # on which the order of the quality rules is estimated
@@ -95,6 +95,11 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long paragraphs that recur in the documents, exactly or nearly, and which of them to remove."""
+    return paragraphs.repeated_paragraphs(_table(spark, tables_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")

@@ -95,10 +95,15 @@ def hashed_words(texts: pa.Array) -> Words:
     return Words(hashes, rows, starts, ends)
 
 
-def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Rolling hash of every run of ``size`` consecutive words, whatever texts they belong to."""
-    n = max(0, len(hashes) - size + 1)
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Rolling hash of each range of words; equal for equal words wherever they stand."""
     powers, inverses = _powers(len(hashes) + 1)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
-    return mixed((sums[size : size + n] - sums[:n]) * inverses[:n])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Rolling hash of every run of ``size`` consecutive words, whatever texts they belong to."""
+    starts = np.arange(max(0, len(hashes) - size + 1))
+    return range_hashes(hashes, starts, starts + size)
