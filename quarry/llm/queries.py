@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, extraction, language, packing, paragraphs, quality, scoring, secrets, simhash
-
+from quarry.llm import (
+    decontamination, extraction, language, licences, packing, paragraphs, quality, scoring, secrets, simhash,
+)
 SEQUENCE_TOKENS = 1024
 RULE_SAMPLE_ROWS = 2000  # on which the order of the quality rules is estimated
 
@@ -100,6 +101,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return paragraphs.repeated_paragraphs(_table(spark, tables_dir, "documents"))
 
 
+def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents, one row per line that is one."""
+    return licences.licence_notices(_table(spark, tables_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
