@@ -94,20 +94,20 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
-def near_duplicates(documents: DataFrame, size: int = 3) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id`` of every document.
+def near_duplicates(documents: DataFrame, size: int = 3, key: str = "doc_id") -> DataFrame:
+    """``key``, ``bits`` and ``component_id`` of every document (``key``, text).
 
     Documents whose fingerprints are linked, over any number of steps, have the same component,
-    named by its least ``doc_id``. Texts without words (NULL too) all have fingerprint 0 and are
-    linked like any others. Repeated rows stay repeated; a NULL ``doc_id`` names no component
-    unless all its members lack one.
+    named by its least key. Texts without words (NULL too) all have fingerprint 0 and are linked
+    like any others. Repeated rows stay repeated; a NULL key names no component unless all its
+    members lack one.
     """
-    marked = checkpointed(documents.select("doc_id", fingerprints(F.col("text"), size).alias("bits")))
-    least = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
+    marked = checkpointed(documents.select(key, fingerprints(F.col("text"), size).alias("bits")))
+    least = marked.groupBy("bits").agg(F.min(key).alias("least"))
     linked = connected_components(near_fingerprints(least.select("bits")))
     named = least.join(linked, F.col("bits") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "bits")
     )
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     members = checkpointed(named.join(names, "component").select("bits", "component_id"))
-    return marked.join(members, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(members, "bits").select(key, "bits", "component_id")
