@@ -1,8 +1,7 @@
 """Where jobs keep checkpoints and the tables they write.
 
-On a cluster the shared folder is the one named by ``spark.checkpoint.dir``. When the session has
-none (a laptop or a test), a folder under the SQL warehouse is used instead, so nothing lands in a
-machine-local temporary folder.
+On a cluster the shared folder is the one named by ``spark.checkpoint.dir``. A session on one machine
+(a laptop or a test) may leave it unset; a folder under the SQL warehouse is used then.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_RUN_ID = uuid.uuid4().hex[:12]
+_made: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,24 +19,34 @@ def shared_dir(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_quarry"
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_quarry"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for the tables one job writes, unique to this process so runs never collide."""
-    return f"{shared_dir(spark)}/quarry-output/{_RUN_ID}/{name}"
+    """A new folder for a table that one call writes, so calls never share or replace a table."""
+    path = f"{shared_dir(spark)}/quarry-output/{uuid.uuid4().hex}/{name}"
+    _made.add(path)
+    return path
 
 
 def state_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one stream's checkpoint and sink tables in this process.
+    """A new folder for one stream's progress and tables.
 
-    Restarting the stream with the same folder resumes from the progress recorded there.
+    To resume a stream, pass it the folder of its earlier run instead.
     """
-    return f"{shared_dir(spark)}/quarry-streams/{_RUN_ID}/{name}"
+    return f"{shared_dir(spark)}/quarry-streams/{uuid.uuid4().hex}/{name}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that ``output_dir`` made in this process; any other is an error."""
+    _made.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
