@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,7 +51,7 @@ def token_counts(texts: DataFrame, with_pairs: bool) -> DataFrame:
     """(key, n) for the tokens, or also the pairs, of parts of ``texts`` (text); keys repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0), 1 << 23):
+            for part in slices(batch.column(0), 1 << 22):
                 hashes, _ = tokens(part)
                 for keys in (hashes, pairs(hashes)) if with_pairs else (hashes,):
                     keys, n = np.unique(keys, return_counts=True)
@@ -217,9 +217,11 @@ def fit_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
 def text_scores(text: Column, model: LanguageModel) -> Column:
     """Struct with the number of tokens, the model's log10 probability ``score``, and parts of the
     exact single-word score: ``n_known`` and ``words`` for frequent words, hashes of the ``rare``."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([model.scores(part) for part in slices(texts)])
+            yield pa.concat_arrays([shared.value.scores(part) for part in slices(texts)])
 
     return F.arrow_udf(run, SCORES)(text)
 
