@@ -100,35 +100,63 @@ def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFr
 def similar_paragraphs(distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, component) for paragraphs (hash, bands, shingles) that are linked by similarity.
 
-    In every band, each paragraph is first compared with the one of least hash. Those it does not
-    join that way are then compared with all that collide with them and are not yet in the same
-    component. So no link is missed, and a large group of near copies needs no comparison of all
-    its pairs.
+    Of the paragraphs that share a band value, one is first compared with all others: that which
+    collides with most. A paragraph that does not come into its component may still be linked to
+    any other, unless too few of its shingles occur in another paragraph to reach the similarity.
+    Those that can be are compared with a second one, and then with all that are still in other
+    components. So no link is missed, and in a large group of near copies few pairs are compared.
     """
     entries = distinct.select("hash", F.explode("bands").alias("band"))
-    leaders = entries.groupBy("band").agg(F.min("hash").alias("leader"), F.max("hash").alias("_most"))
-    shared = checkpointed(entries.join(leaders.where("leader < _most").drop("_most"), "band"))
+    sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = checkpointed(entries.join(sizes, "band"))
+    weights = shared.groupBy("hash").agg(F.sum("size").alias("weight"))
     shingles = checkpointed(distinct.select("hash", F.array_distinct("shingles").alias("shingles")).join(
-        shared.select("hash").distinct(), "hash", "left_semi"
+        weights, "hash", "left_semi"
     ))
-    stars = shared.where("hash <> leader").select(F.col("leader").alias("a"), F.col("hash").alias("b")).distinct()
+    leaders = shared.join(weights, "hash").groupBy("band").agg(F.max(F.struct("weight", "hash"))["hash"].alias("leader"))
+    members = checkpointed(shared.select("band", "hash").join(leaders, "band"))
+    stars = members.where("hash <> leader").select(F.col("leader").alias("a"), F.col("hash").alias("b")).distinct()
     links = checkpointed(_similar(stars, shingles, similarity))
-    joined = connected_components(links)
+    joined = checkpointed(connected_components(links))
 
     def component(of: str) -> DataFrame:
         return joined.select(F.col("node").alias(of), F.col("component").alias(f"{of}_component"))
 
-    members = checkpointed(
-        shared.join(component("hash"), "hash", "left").join(component("leader"), "leader", "left").select(
+    located = checkpointed(
+        members.where("hash <> leader").join(component("hash"), "hash", "left")
+        .join(component("leader"), "leader", "left").select(
             "band", "hash", F.coalesce("hash_component", "hash").alias("own"),
-            F.coalesce("leader_component", "leader").alias("first"),
+            F.coalesce("leader_component", "leader").alias("main"),
         )
     )
-    apart = members.where("own <> first").select("band", F.col("hash").alias("a"), F.col("own").alias("_own"))
-    pairs = apart.join(members.select("band", F.col("hash").alias("b"), "own"), "band").where("own <> _own")
-    rest = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
-        stars, ["a", "b"], "left_anti"
+    unsettled = located.join(located.where("own <> main").select("band").distinct(), "band", "left_semi")
+    terms = shingles.join(unsettled.select("hash").distinct(), "hash", "left_semi").select(
+        "hash", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
+    common = terms.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    counts = terms.join(common, "shingle").groupBy("hash").agg(F.first("size").alias("size"), F.count("*").alias("common"))
+    # Sets of sizes m and n with similarity s have s / (1 + s) * (m + n) elements in common.
+    share = similarity / (1 + similarity) - 1e-9
+    able = checkpointed(unsettled.join(counts.where(F.col("common") >= share * (1 + similarity) * F.col("size")), "hash"))
+    # The paragraph with the least wording of its own is the likeliest source of the others.
+    sources = able.groupBy("band").agg(
+        F.max(F.struct(F.col("common") / F.col("size"), "hash", "own")).alias("source")
+    )
+    stars = able.join(sources, "band").where("own <> source.own").select(
+        F.col("source.hash").alias("a"), F.col("hash").alias("b")
+    ).distinct()
+    links = checkpointed(links.union(_similar(stars, shingles, similarity)))
+    joined = checkpointed(connected_components(links))
+    able = checkpointed(able.drop("own", "main").join(component("hash"), "hash", "left").withColumn(
+        "own", F.coalesce("hash_component", "hash")
+    ).drop("hash_component"))
+    sizes = able.groupBy("band", "own").count().groupBy("band").agg(F.max(F.struct("count", "own"))["own"].alias("main"))
+    others = able.select("band", F.col("hash").alias("b"), "own", F.col("size").alias("_size"), F.col("common").alias("_common"))
+    rest = able.join(sizes, "band").where("own <> main").select(
+        "band", F.col("hash").alias("a"), F.col("own").alias("_own"), "size", "common"
+    ).join(others, "band").where(
+        (F.col("own") != F.col("_own")) & (F.least("common", "_common") >= share * (F.col("size") + F.col("_size")))
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return connected_components(links.union(_similar(rest, shingles, similarity)))
 
 
