@@ -188,6 +188,13 @@ class LanguageModel:
         ], ["n_tokens", "n_known", "words", "score", "rare"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of each column as one value per batch, to collect them without a row for each."""
+    for batch in batches:
+        values = [pa.array([column.to_numpy().tobytes()], pa.binary()) for column in batch.columns]
+        yield pa.RecordBatch.from_arrays(values, ["key", "n"])
+
+
 def fit_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of ``texts`` (text), and the exact counts (key, n) of all its tokens.
 
@@ -202,8 +209,9 @@ def fit_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
         if held > FREQUENT:
             break
         least = r["size"]
-    frequent = counts.where(size >= least).toPandas()
-    keys, n = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+    packed = counts.where(size >= least).mapInArrow(_packed, "key binary, n binary").collect()
+    keys = np.frombuffer(b"".join(r["key"] for r in packed), np.uint64)
+    n = np.frombuffer(b"".join(r["n"] for r in packed), np.int64)
     order = np.argsort(keys)
     model = LanguageModel(
         count_filter(texts), sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[order], n[order]
