@@ -91,7 +91,7 @@ def standard_rules(text: str = "text") -> list[Rule]:
         return F.regexp_count(whole, F.lit(pattern)) > most * of
 
     return [
-        Rule("odd word length", ~(F.col("word_chars") / words).between(2, 15)),
+        Rule("odd word length", ~F.try_divide("word_chars", words).between(2, 15)),
         Rule("symbols", F.col("n_symbols") > 0.1 * words),
         Rule("repeated lines", F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
         Rule("capitals", share(r"\p{Lu}{2,}", words, 0.3)),
