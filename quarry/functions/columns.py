@@ -31,9 +31,9 @@ def parse_long(c: Column) -> Column:
     """A decimal integer (optional sign, ASCII digits only) as BIGINT; NULL if the text is not
     one (decimals, exponents, hex, other digits) or does not fit 64 bits.
 
-    ``try_cast`` to BIGINT is strict in exactly this way, so no pattern match is needed.
+    The pattern is needed since ``try_cast`` overlooks control characters around a number.
     """
-    return c.try_cast("bigint")
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def hash_uniform(text: Column) -> Column:
@@ -115,7 +115,7 @@ def flag_above(text: Column, threshold: float = 100.0) -> Column:
     NULL when the text is NULL or not a plain number ('$45', '1,299.00', 'n/a', '').
     """
     t = F.trim(text)
-    plain = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+    plain = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
     return F.when(plain, (t.try_cast("double") > F.lit(threshold)).cast("int"))
 
 
@@ -129,12 +129,12 @@ def flag_keywords(text: Column, words: tuple[str, ...] = ("discount", "offer", "
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics and the ASCII letter each decomposes to (Unicode NFD)."""
+    """Letters with diacritics and the letter each decomposes to (Unicode NFD), in lower case."""
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+    for cp in range(0x00C0, 0x2000):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
-        if base != ch and base in string.ascii_letters:
+        if base != ch and ch.isalpha() and base.isalpha():
             src.append(ch)
             dst.append(base.lower())
     return "".join(src), "".join(dst)
@@ -144,7 +144,7 @@ _ACCENTED, _UNACCENTED = _accent_table()
 
 
 def fold_accents(c: Column) -> Column:
-    """Replace accented Latin letters by their base letter, lower-cased."""
+    """Replace accented letters by their base letter, lower-cased."""
     return F.translate(c, _ACCENTED, _UNACCENTED)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import BROADCAST_ROW_LIMIT
-from quarry.session import shared_dir
+from quarry.session import checkpointed, shared_dir
 from quarry.sources.sinks import bucketed_table
 
 
@@ -103,11 +103,6 @@ def average_degree(simple: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint; it survives the loss of the executors that computed ``df``."""
-    return df.checkpoint(eager=True)
-
-
 def pagerank(
     spark: SparkSession,
     edges: DataFrame,
@@ -157,7 +152,7 @@ def pagerank(
             (F.col("base") + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
         )
         if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
-            scores = _checkpoint(nxt)
+            scores = checkpointed(nxt)
             for old in held:
                 old.unpersist()
             held = []
@@ -186,7 +181,7 @@ def bfs_distance_stats(
     adj = simple.select(F.col("u").alias("node"), F.col("v").alias("nbr")).unionByName(
         simple.select(F.col("v").alias("node"), F.col("u").alias("nbr"))
     )
-    adj = _checkpoint(adj)
+    adj = checkpointed(adj)
     n_adj = adj.count()
     adj_side = F.broadcast(adj) if n_adj <= BROADCAST_ROW_LIMIT else adj
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -196,7 +191,7 @@ def bfs_distance_stats(
         sources = sources.select(F.col("node").alias("src"))
     sources = sources.join(adj.select(F.col("node").alias("src")).distinct(), "src", "left_semi")
     prev = None
-    frontier = _checkpoint(
+    frontier = checkpointed(
         sources.select("src", F.col("src").alias("node")).repartition(parts, "src")
     )
     n_sources = frontier.count()
@@ -214,7 +209,7 @@ def bfs_distance_stats(
             .filter(F.col("_old") == 0)
             .select("src", "node")
         )
-        nxt = _checkpoint(nxt)
+        nxt = checkpointed(nxt)
         n = nxt.count()
         if n == 0:
             break

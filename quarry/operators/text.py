@@ -20,6 +20,11 @@ def first_token_starts_with(text: Column, prefix: str) -> Column:
     return F.coalesce(F.get(tokens(text), 0).startswith(prefix), F.lit(False))
 
 
+def any_token_starts_with(text: Column, prefix: str) -> Column:
+    """True when some token of ``text`` starts with ``prefix`` (lower case)."""
+    return F.coalesce(F.exists(tokens(text), lambda token: token.startswith(prefix)), F.lit(False))
+
+
 def _positions(toks: Column, term: str) -> Column:
     idx = F.sequence(F.lit(0), F.size(toks) - 1)
     return F.filter(idx, lambda i: F.get(toks, i) == F.lit(term))

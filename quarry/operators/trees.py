@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import BROADCAST_ROW_LIMIT
+from quarry.session import checkpointed
 
 NODE_COLUMNS = ["tree", "node_id", "depth", "n_rows", "positives", "feature", "threshold",
                 "prediction"]
@@ -83,10 +84,6 @@ def gain_sql(n: str, pos: str, nl: str, pl: str) -> str:
             f"/ {n} ELSE 0D END")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def _feature_value(features: Sequence[str], index: Column) -> Column:
     return F.get(F.array(*[F.col(f).cast("double") for f in features]), index)
 
@@ -206,7 +203,7 @@ def grow_trees(
              .cast("bigint")).alias("node"),
         )
         if (depth + 1) % checkpoint_every == 0:
-            active = _checkpoint(moved)
+            active = checkpointed(moved)
             for old in held:
                 old.unpersist()
             held = []

@@ -11,7 +11,7 @@ from quarry.operators.graph import (
     out_degrees, pagerank, value_histogram,
 )
 from quarry.operators.relational import top_k
-from quarry.session import output_dir
+from quarry.session import checkpointed, output_dir
 from quarry.sources.edges import classify_lines, non_negative, parse_edges, read_edge_list
 from quarry.sources.sinks import write_delimited, write_table
 from quarry.sources.tables import read_table
@@ -28,7 +28,7 @@ def edge_lines_parse(spark: SparkSession, tables_dir: str, out: str | None = Non
     out = out or output_dir(spark, "edge_lines_parse")
     classified = classify_lines(read_table(spark, tables_dir, "edge_lines"))
     write_table(classified, f"{out}/classified", partition_by=("kind",))
-    lines = spark.read.parquet(f"{out}/classified")
+    lines = spark.read.schema(classified.schema).parquet(f"{out}/classified")
     write_table(lines.filter(F.col("kind") == "malformed").select("line"), f"{out}/quarantine")
     write_table(lines.groupBy("kind").agg(F.count("*").alias("lines")), f"{out}/line_counts")
     return lines.filter(F.col("kind") == "edge").select("src", "dst", "weight")
@@ -51,7 +51,7 @@ def degree_difference_histogram(spark: SparkSession, tables_dir: str,
                                 out: str | None = None) -> DataFrame:
     """Number of nodes per degree difference, ordered by difference; written as TSV."""
     out = out or output_dir(spark, "degree_difference_histogram")
-    hist = value_histogram(degree_difference(spark, tables_dir), "diff", "nodes").orderBy("diff")
+    hist = checkpointed(value_histogram(degree_difference(spark, tables_dir), "diff", "nodes").orderBy("diff"))
     write_delimited(hist, out, sep="\t", header=False)
     return hist
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_k
-from quarry.session import output_dir
+from quarry.session import checkpointed, output_dir
 from quarry.sources.sinks import write_delimited
 from quarry.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def review_category_ratings(spark: SparkSession, tables_dir: str, k: int = 15,
         F.avg("star_rating").alias("star_rating")
     )
     ranked = top_k(means, [F.desc_nulls_last("star_rating"), F.asc("product_category")], k)
-    result = ranked.select(F.col("rank").cast("int"), "product_category", "star_rating")
+    result = checkpointed(ranked.select(F.col("rank").cast("int"), "product_category", "star_rating"))
     write_delimited(result.orderBy("rank").select("product_category", "star_rating"), out,
                     single_file=True)
     return result

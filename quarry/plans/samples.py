@@ -23,7 +23,7 @@ from quarry.operators.relational import dense_index
 from quarry.operators.trees import (
     best_split_columns, entropy_of, grow_trees, majority_vote, predict, split_candidates,
 )
-from quarry.session import output_dir
+from quarry.session import checkpointed, output_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
@@ -151,11 +151,11 @@ def bagged_forest_oob(spark: SparkSession, tables_dir: str, num_trees: int = 10,
                       max_depth: int = 10) -> DataFrame:
     """Out-of-bag accuracy of a bagged forest of mean-split trees (all features at every node)."""
     rows = complete_rows(samples(spark, tables_dir), FEATURES).persist()
-    bags = bootstrap_draws(spark, rows, num_trees).checkpoint(eager=True)
+    bags = checkpointed(bootstrap_draws(spark, rows, num_trees))
     train = bags.join(rows, "sample_id").select(
         "tree", F.col("draws").alias("w"), *FEATURES, LABEL
     )
-    nodes = grow_trees(spark, train, FEATURES, LABEL, max_depth).checkpoint(eager=True)
+    nodes = checkpointed(grow_trees(spark, train, FEATURES, LABEL, max_depth))
     unseen = rows.select("sample_id", *FEATURES, LABEL, F.explode(F.sequence(
         F.lit(0), F.lit(num_trees - 1))).alias("tree")).join(
         bags.select("tree", "sample_id"), ["tree", "sample_id"], "left_anti")
@@ -334,7 +334,7 @@ def svm_fold_results(spark: SparkSession, tables_dir: str, grid=SVM_GRID, folds:
     for kernel in sorted({k for k, _ in grid}):
         rows = _svm_inputs(spark, tables_dir, kernel)
         train = stratified_folds(rows.filter(F.col("split") == "train"), folds)
-        inputs[kernel] = (rows, train.select("features", "label", "fold").checkpoint(eager=True))
+        inputs[kernel] = (rows, checkpointed(train.select("features", "label", "fold")))
     counts = {k: dict((r["fold"], r["count"]) for r in t.groupBy("fold").count().collect())
               for k, (_, t) in inputs.items()}
 

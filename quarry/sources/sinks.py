@@ -31,25 +31,29 @@ def write_delimited(
         .option("quote", "")
         .option("escape", "")
         .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
+def _snapshots(spark: SparkSession, path: str, unfinished: bool = False) -> list[int]:
+    """Numbers of the complete snapshots of a keyed table, or also of those a failure cut off."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    done = []
+    found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("snapshot=") and (
+            unfinished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
         ):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
 
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
@@ -80,7 +84,7 @@ def upsert_latest(
     latest = (
         merged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     )
-    snaps = _snapshots(spark, path)
+    snaps = _snapshots(spark, path, unfinished=True)
     nxt = (snaps[-1] + 1) if snaps else 0
     target = f"{path}/snapshot={nxt}"
     latest.write.mode("errorifexists").parquet(target)
@@ -113,7 +117,7 @@ def export_graph(vertices: DataFrame, edges: DataFrame, path: str, fmt: str = "p
     for name, df in (("vertices", vertices), ("edges", edges)):
         writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer.option("header", True).csv(f"{path}/{name}")
+            writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{path}/{name}")
         else:
             writer.format(fmt).save(f"{path}/{name}")
     return path

@@ -66,3 +66,51 @@ def test_export_graph_and_views(spark, scratch_dir):
     assert spark.read.option("header", True).csv(f"{out}/edges").count() == 1
     register_views(spark, verts=v)
     assert spark.sql("SELECT count(*) FROM verts").first()[0] == 2
+
+
+def test_text_output_keeps_spaces_and_empty_strings(spark, scratch_dir):
+    from quarry.sources.sinks import write_delimited
+
+    rows = [(" pad ", 1), ("", 2), ("a 'b' \"c\"", 3)]
+    write_delimited(spark.createDataFrame(rows, "name string, n int").coalesce(1), f"{scratch_dir}/text")
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/text").collect()) == sorted(
+        f"{name}\t{n}" for name, n in rows
+    )
+
+
+def test_merge_goes_on_after_an_unfinished_snapshot(spark, scratch_dir):
+    from quarry.sources.sinks import upsert_latest
+
+    table = f"{scratch_dir}/table"
+    upsert_latest(spark, table, spark.createDataFrame([(1, 1)], "k int, v int"), ("k",), "v")
+    os.makedirs(f"{table}/snapshot=1")
+    merged = upsert_latest(spark, table, spark.createDataFrame([(1, 2), (2, 1)], "k int, v int"), ("k",), "v")
+    assert sorted(map(tuple, merged.collect())) == [(1, 2), (2, 1)]
+
+
+def test_numbers_with_control_characters_are_not_read(spark):
+    from pyspark.sql import functions as F
+    from quarry.functions import flag_above, parse_long
+
+    rows = spark.createDataFrame([("1\x01", "105\n"), ("-7", " 105 ")], "id string, price string")
+    assert [tuple(r) for r in rows.select(parse_long(F.col("id")), flag_above(F.col("price"))).collect()] == [
+        (None, None), (-7, 1),
+    ]
+
+
+def test_results_of_two_inputs_stay_apart(spark, data_root):
+    from quarry.plans.quakes import quake_latest_revisions
+
+    large = quake_latest_revisions(spark, os.path.join(data_root, "sf0.01"))
+    small = quake_latest_revisions(spark, os.path.join(data_root, "sf0.001"))
+    assert small.count() < large.count()
+    assert small.count() == small.select("event_id").distinct().count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir):
+    from quarry.plans.streams import streaming_monthly_interactions
+
+    source = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{source}/interactions.parquet").repartition(3).write.parquet(f"{scratch_dir}/interactions.parquet")
+    one, many = (set(map(tuple, streaming_monthly_interactions(spark, d).collect())) for d in (source, scratch_dir))
+    assert one == many and one
