@@ -101,7 +101,7 @@ class CountFilter:
             block = (keys[left] >> np.uint64(1)) % np.uint64(len(self.sizes))
             present = np.ones(len(left), bool)
             for places in self.places(keys[left], level, self.sizes[block]):
-                places = places + self.starts[block]
+                places += self.starts[block]
                 present &= (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left = left[present]
             levels[left] = level
@@ -115,16 +115,18 @@ def count_filter(texts: DataFrame) -> CountFilter:
     most_bytes = FILTER_BYTES // blocks
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema([("block", pa.int64()), ("key", pa.int64()), ("n", pa.int64())]))
+        held = pa.Table.from_batches(batches, pa.schema([("block", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
         numbers, keys, n = (held.column(name).to_numpy() for name in ("block", "key", "n"))
         for number in np.unique(numbers):
             own = numbers == number
             bits = CountFilter.block(keys[own].view(np.uint64), n[own], most_bytes)
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([bits], pa.binary())], ["block", "bits"])
 
-    counted = token_counts(texts, with_pairs=True).withColumn("block", F.shiftrightunsigned("key", 1) % blocks)
-    summed = counted.repartition(blocks, "block").groupBy("block", "key").agg(F.sum("n").alias("n"))
-    built = {r["block"]: bytes(r["bits"]) for r in summed.mapInArrow(build, "block long, bits binary").toLocalIterator()}
+    counted = token_counts(texts, with_pairs=True).withColumn("block", (F.shiftrightunsigned("key", 1) % blocks).cast("int"))
+    summed = counted.repartitionById(blocks, "block").groupBy("block", "key").agg(F.sum("n").alias("n"))
+    # Written first: an iterator over the result itself would run one task after the other.
+    written = checkpointed(summed.mapInArrow(build, "block int, bits binary"))
+    built = {r["block"]: bytes(r["bits"]) for r in written.toLocalIterator()}
     return CountFilter([built.get(i, bytes(8)) for i in range(blocks)])
 
 
@@ -146,7 +148,8 @@ class LanguageModel:
     def _parts(self, hashes: np.ndarray):
         distinct, of = np.unique(np.insert(hashes, 0, END), return_inverse=True)
         n = self.filter.counts(distinct)[of]
-        return self.filter.counts(pairs(hashes)), n[:-1], n[1:]
+        distinct, of = np.unique(pairs(hashes), return_inverse=True)
+        return self.filter.counts(distinct)[of], n[:-1], n[1:]
 
     def fit_weights(self, hashes: np.ndarray) -> None:
         """Weight of pairs by the count of the first word, from texts the model has learned.
