@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import BROADCAST_ROW_LIMIT
-from quarry.session import checkpointed, shared_dir
+from quarry.session import checkpointed, discard, output_dir
 from quarry.sources.sinks import bucketed_table
 
+# A source with more links than this has them spread over all tasks when ranks are computed.
+BUSY_LINKS = 1_000_000
+
 
 def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Edges with two non-NULL, different endpoints."""
@@ -111,42 +114,55 @@ def pagerank(
     rounds: int = 10,
     teleport: DataFrame | None = None,
     checkpoint_every: int = 3,
+    nodes: DataFrame | None = None,
+    busy_links: int = BUSY_LINKS,
 ) -> DataFrame:
-    """Rank scores of nodes ``0 .. num_nodes-1`` after ``rounds`` rounds (``node``, ``score``).
+    """Rank scores after ``rounds`` rounds (``node``, ``score``) of the nodes ``0 .. num_nodes-1``,
+    or of the ``num_nodes`` distinct ids, numbers or texts, in ``nodes (node)``.
 
     s starts at 1/N; each round s'(v) = (1 - d) w(v) + d * sum over edges u->v of s(u)/out(u),
     with w(v) = 1/N unless a ``teleport`` frame ``(node, weight)`` is given. Score held by nodes
     without out-edges is not redistributed. Parallel edges are first collapsed into a
     multiplicity, then the edge table is hash-partitioned by source once and checkpointed; each
     round joins it with the scores without moving it and shuffles only the per-target partial
-    sums.
+    sums. The links of sources with over ``busy_links`` of them are dealt out evenly instead, and
+    the scores of these few sources, at most one per ``busy_links`` edges, are broadcast to them.
     """
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = edges.groupBy("src", "dst").agg(F.count("*").cast("double").alias("mult"))
     out = weighted.groupBy("src").agg(F.sum("mult").alias("out_deg"))
     # Written once, bucketed by source, to the shared folder: every round joins it with the
     # scores in place (only the scores move), and it outlives lost executors.
-    links = bucketed_table(
-        weighted.join(out, "src").select(
-            "src", "dst", (F.col("mult") / F.col("out_deg")).alias("share")
-        ),
-        f"{shared_dir(spark)}/quarry-tmp/links-{uuid.uuid4().hex[:12]}", "src", parts,
+    shares = weighted.join(out, "src").select(
+        "src", "dst", (F.col("mult") / F.col("out_deg")).alias("share")
     )
-    nodes = spark.range(num_nodes).withColumnRenamed("id", "node")
+    busy = checkpointed(edges.groupBy("src").count().filter(F.col("count") > busy_links).select("src"))
+    spread = None
+    if not busy.isEmpty():
+        spread = checkpointed(
+            shares.join(F.broadcast(busy), "src", "left_semi").repartition(parts, "src", "dst")
+        )
+        shares = shares.join(F.broadcast(busy), "src", "left_anti")
+    path, table = output_dir(spark, "links"), f"quarry_links_{uuid.uuid4().hex}"
+    links = bucketed_table(shares, path, "src", parts, table)
+    if nodes is None:
+        nodes = spark.range(num_nodes).withColumnRenamed("id", "node")
+    start = 1.0 / max(1, num_nodes)
     if teleport is None:
-        base = nodes.select("node", F.lit((1.0 - damping) / num_nodes).alias("base"))
+        base = nodes.select("node", F.lit((1.0 - damping) * start).alias("base"))
     else:
         base = teleport.select("node", (F.lit(1.0 - damping) * F.col("weight")).alias("base"))
     base = base.repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
-    scores = base.select("node", F.lit(1.0 / num_nodes).alias("score"))
+    scores = base.select("node", F.lit(start).alias("score"))
     held: list[DataFrame] = []
     for i in range(rounds):
-        flow = (
-            links.join(scores, links["src"] == scores["node"])
-            .select("dst", (F.col("score") * F.col("share")).alias("c"))
-            .groupBy("dst")
-            .agg(F.sum("c").alias("inflow"))
-        )
+        sent = links.join(scores, links["src"] == scores["node"]).select("dst", "score", "share")
+        if spread is not None:
+            heads = scores.join(F.broadcast(busy), scores["node"] == busy["src"], "left_semi")
+            sent = sent.unionByName(
+                spread.join(F.broadcast(heads), spread["src"] == heads["node"]).select("dst", "score", "share")
+            )
+        flow = sent.groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
         nxt = base.join(flow, base["node"] == flow["dst"], "left").select(
             "node",
             (F.col("base") + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
@@ -160,6 +176,9 @@ def pagerank(
             scores = nxt.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(scores)
     base.unpersist()
+    if rounds:  # the scores are checkpointed and no longer need the links
+        spark.sql(f"DROP TABLE {table}")
+        discard(spark, path)
     return scores
 
 

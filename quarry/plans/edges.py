@@ -76,34 +76,49 @@ def node_count(edges: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def teleport_weights_for(spark: SparkSession, num_nodes: int, seed: int = 100) -> DataFrame:
-    """Seeded weight per node 0..N-1: a hash of seed and id, normalised to sum to one."""
-    nodes = spark.range(num_nodes).select(
-        F.col("id").alias("node"), seeded_uniform(seed, F.col("id")).alias("h")
-    )
+def teleport_weights_for(nodes: DataFrame, seed: int = 100) -> DataFrame:
+    """Seeded weight per id in ``nodes (node)``: a hash of seed and id, normalised to sum to one."""
+    nodes = nodes.select("node", seeded_uniform(seed, F.col("node")).alias("h"))
     total = nodes.agg(F.sum("h")).first()[0]
     return nodes.select("node", (F.col("h") / F.lit(total)).alias("weight"))
 
 
+def numbered_nodes(spark: SparkSession, num_nodes: int) -> DataFrame:
+    """The ids 0 .. ``num_nodes`` - 1."""
+    return spark.range(num_nodes).withColumnRenamed("id", "node")
+
+
 def teleport_weights(spark: SparkSession, tables_dir: str, seed: int = 100) -> DataFrame:
     """Seeded teleport weights for every node id of the edge list."""
-    return teleport_weights_for(spark, node_count(rank_edges(spark, tables_dir)), seed)
+    nodes = numbered_nodes(spark, node_count(rank_edges(spark, tables_dir)))
+    return teleport_weights_for(nodes, seed)
 
 
 def rank_scores(
     spark: SparkSession, edges: DataFrame, variant: str = "simplified", rounds: int = 10,
-    damping: float = 0.85, seed: int = 100,
+    damping: float = 0.85, seed: int = 100, dense_ids: bool = True,
 ) -> DataFrame:
     """Scores after ``rounds`` rounds; ``variant`` is 'simplified' (uniform teleport) or
-    'personalized' (seeded teleport weights)."""
+    'personalized' (seeded teleport weights).
+
+    The nodes are all numbers from 0 to the largest id. With ``dense_ids=False`` they are the ids
+    that occur in an edge, which may then be large numbers or texts.
+    """
     edges = edges.select("src", "dst").persist()
-    n = node_count(edges)
+    if dense_ids:
+        n = node_count(edges)
+        nodes = numbered_nodes(spark, n)
+    else:
+        nodes = checkpointed(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+        n = nodes.count()
     teleport = None
     if variant == "personalized":
-        teleport = teleport_weights_for(spark, n, seed)
+        teleport = teleport_weights_for(nodes, seed)
     elif variant != "simplified":
         raise ValueError(f"unknown variant {variant!r}")
-    return pagerank(spark, edges, n, damping, rounds, teleport)
+    scores = pagerank(spark, edges, n, damping, rounds, teleport, nodes=nodes)
+    edges.unpersist()
+    return scores
 
 
 def pagerank_scores(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:

@@ -91,16 +91,13 @@ def upsert_latest(
     return spark.read.parquet(target)
 
 
-def bucketed_table(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
-    """Write ``df`` to ``path`` hash-bucketed by ``key`` and read it back as a table.
+def bucketed_table(df: DataFrame, path: str, key: str, buckets: int, name: str) -> DataFrame:
+    """Write ``df`` to ``path`` hash-bucketed by ``key`` and read it back as the table ``name``.
 
     Joins and aggregations on ``key`` then read each bucket in place: the table is never
     shuffled again, and, being written to shared storage, it survives the loss of executors.
     """
-    import uuid
-
     spark = df.sparkSession
-    name = f"quarry_bucketed_{uuid.uuid4().hex[:12]}"
     (
         df.write.mode("errorifexists")
         .option("path", path)

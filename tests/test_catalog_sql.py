@@ -7,6 +7,7 @@ import os
 import pytest
 
 from quarry.plans import catalog as c
+from quarry.sources.tables import read_table
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -30,3 +31,20 @@ CASES = [
 def test_matches_sql(spark, data_root, fn, sql, sf):
     tables = os.path.join(data_root, sf)
     assert_same(fn(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_load_keeps_keyed_rows_and_sets_others_aside(spark, data_root, scratch_dir, sf):
+    tables = os.path.join(data_root, sf)
+    counts = {r.table_name: r for r in c.load_catalog_tables(spark, tables, scratch_dir).collect()}
+    assert set(counts) == set(c.CATALOG_KEYS)
+    for name, key in c.CATALOG_KEYS.items():
+        source = read_table(spark, tables, name)
+        loaded = spark.read.parquet(f"{scratch_dir}/{name}")
+        rejected = spark.read.parquet(f"{scratch_dir}/quarantine/{name}")
+        for found, expected in ((loaded, source.where(f"{key} IS NOT NULL")), (rejected, source.where(f"{key} IS NULL"))):
+            assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+        row = counts[name]
+        assert (row.rows_read, row.rows_loaded, row.rows_rejected) == (
+            source.count(), loaded.count(), rejected.count()
+        )

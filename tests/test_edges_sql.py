@@ -60,3 +60,36 @@ def test_rank_job_writes_header(spark, data_root, scratch_dir):
                    if f.startswith("part-"))
     lines = text.strip().split("\n")
     assert lines[0] == "node_id\tscore" and len(lines) == 11
+
+
+@pytest.mark.parametrize("variant", ["simplified", "personalized"])
+def test_links_of_busy_sources_are_spread(spark, variant):
+    # One source holds half of all edges.
+    star = [(0, i) for i in range(1, 301)]
+    ring = [(i, i % 300 + 1) for i in range(1, 301)]
+    edges = spark.createDataFrame(star + ring, "src bigint, dst bigint")
+    teleport = q.teleport_weights_for(q.numbered_nodes(spark, 301)) if variant == "personalized" else None
+
+    def scores(**options):
+        found = pagerank(spark, edges, 301, 0.85, 4, teleport, **options)
+        return {r.node: r.score for r in found.collect()}
+
+    assert scores(busy_links=100) == pytest.approx(scores())
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("quarry_links")]
+
+
+def test_ranks_of_sparse_and_text_ids(spark):
+    small = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (2, 0)], "src bigint, dst bigint")
+    expected = {r.node: r.score for r in q.rank_scores(spark, small).collect()}
+    for name in ({0: 7, 1: 10**17, 2: 12}, {0: "a", 1: "b", 2: "c"}):
+        kind = "bigint" if name[0] == 7 else "string"
+        edges = spark.createDataFrame(
+            [(name[r.src], name[r.dst]) for r in small.collect()], f"src {kind}, dst {kind}"
+        )
+        got = {r.node: r.score for r in q.rank_scores(spark, edges, dense_ids=False).collect()}
+        assert got == pytest.approx({name[node]: score for node, score in expected.items()})
+
+
+def test_ranks_of_no_edges(spark):
+    edges = spark.createDataFrame([], "src bigint, dst bigint")
+    assert q.rank_scores(spark, edges).count() == 0
