@@ -170,13 +170,15 @@ def brick_graph_average_degree(spark: SparkSession, tables_dir: str) -> DataFram
     return average_degree(simple_graph(spark, tables_dir))
 
 
-def _distance_stats(spark: SparkSession, tables_dir: str, sample: float | None = None) -> DataFrame:
+def _distance_stats(spark: SparkSession, tables_dir: str, most_sources: int | None = None) -> DataFrame:
     simple = simple_graph(spark, tables_dir).persist()
     sources = None
-    if sample is not None:
+    if most_sources is not None:
         nodes = simple.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        sources = nodes.filter(seeded_uniform(0, F.col("node")) < F.lit(sample))
-    return bfs_distance_stats(spark, simple, sources)
+        sources = nodes.orderBy(seeded_uniform(0, F.col("node")), "node").limit(most_sources)
+    stats = bfs_distance_stats(spark, simple, sources)
+    simple.unpersist()
+    return stats
 
 
 def brick_graph_diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,13 +194,12 @@ def brick_graph_average_path_length(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def brick_graph_sampled_distances(spark: SparkSession, tables_dir: str,
-                                  sample: float = 0.25) -> DataFrame:
-    """Distance statistics from a hashed sample of source nodes, for graphs too large for all
-    pairs: the largest distance seen is a lower bound of the diameter and the mean over the
+                                  most_sources: int = 200) -> DataFrame:
+    """Distance statistics from a hashed sample of ``most_sources`` nodes, for graphs too large for
+    all pairs: the largest distance seen is a lower bound of the diameter and the mean over the
     sampled sources estimates the mean path length."""
-    stats = _distance_stats(spark, tables_dir, sample)
+    stats = _distance_stats(spark, tables_dir, most_sources)
     return stats.select(
-        F.lit(sample).alias("sample_fraction"),
         F.col("sources").alias("sampled_sources"),
         "pairs",
         F.col("max_dist").cast("int").alias("diameter_lower_bound"),

@@ -368,11 +368,12 @@ def _summarise(fold_rows: list[tuple]) -> list[tuple]:
     return [(k, c, m, s, 1 + sum(1 for o in means if o > m), t) for k, c, m, s, t in out]
 
 
-def svm_grid_search(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Ten-fold stratified search over kernel and C; the best candidate is refitted on all
+def svm_grid_search(spark: SparkSession, tables_dir: str, out: str | None = None,
+                    grid=SVM_GRID, folds: int = 10) -> DataFrame:
+    """Stratified cross-validated search over kernel and C; the best candidate is refitted on all
     training rows and its train and test accuracy written to a report table."""
     out = out or output_dir(spark, "svm_grid_search")
-    fold_rows, inputs = svm_fold_results(spark, tables_dir)
+    fold_rows, inputs = svm_fold_results(spark, tables_dir, grid, folds)
     summary = _summarise(fold_rows)
     best = min(summary, key=lambda r: (r[4], r[0], r[1]))
     rows, _ = inputs[best[0]]
@@ -387,9 +388,9 @@ def svm_grid_search(spark: SparkSession, tables_dir: str, out: str | None = None
                                  "kernel string, c double, mean_accuracy double, rank int")
 
 
-def cv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cv_report(spark: SparkSession, tables_dir: str, grid=SVM_GRID, folds: int = 10) -> DataFrame:
     """Per SVM candidate: mean and population spread of fold accuracy, rank, mean fit time."""
-    fold_rows, _ = svm_fold_results(spark, tables_dir)
+    fold_rows, _ = svm_fold_results(spark, tables_dir, grid, folds)
     return spark.createDataFrame(
         _summarise(fold_rows),
         "kernel string, c double, mean_test_score double, std_test_score double, "

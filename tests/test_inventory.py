@@ -83,6 +83,8 @@ def test_distances_match_brute_force(spark, data_root, sf):
     sampled = q.brick_graph_sampled_distances(spark, tables).first()
     assert sampled.diameter_lower_bound <= longest
     assert sampled.pairs <= n_pairs
+    few = q.brick_graph_sampled_distances(spark, tables, most_sources=3).first()
+    assert few.sampled_sources == min(3, len({node for pair in pairs for node in pair}))
 
 
 def test_latest_inventory_upsert_is_idempotent(spark, data_root, scratch_dir):

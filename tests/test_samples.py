@@ -205,3 +205,40 @@ def test_stratified_folds_balance_labels(spark, data_root):
         per_label.setdefault(r.y, []).append(r["count"])
     for counts in per_label.values():
         assert len(counts) == 10 and max(counts) - min(counts) <= 1
+
+
+def test_tree_predictions_follow_its_nodes(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    ids, x, y = _load(tables)
+    nodes = {r.node_id: r for r in q.decision_tree_nodes(spark, tables).collect()}
+    expected = {}
+    for i in np.flatnonzero(_split(ids)):
+        at = 1
+        while nodes[at].prediction is None:
+            at = 2 * at + int(x[i, nodes[at].feature] > nodes[at].threshold)
+        expected[int(ids[i])] = (nodes[at].prediction, int(y[i]))
+    rows = q.decision_tree_predict(spark, tables).collect()
+    assert {r.sample_id: (r.prediction, r.y) for r in rows if r.prediction is not None} == expected
+
+
+def test_grid_searches_rank_their_candidates(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.01")
+    ids, _, y = _load(tables)
+    train = ~_split(ids)
+    majority = max(y[train].mean(), 1 - y[train].mean())
+
+    forests = q.forest_grid_search(spark, tables, trees=(3,), depths=(1, 4), folds=2).collect()
+    assert [(r.num_trees, r.max_depth) for r in forests] == [(3, 1), (3, 4)]
+    best = max(r.mean_accuracy for r in forests)
+    assert best >= majority and all((r.rank == 1) == (r.mean_accuracy == best) for r in forests)
+
+    grid = (("linear", 0.001), ("linear", 0.1))
+    searched = q.svm_grid_search(spark, tables, scratch_dir, grid, folds=2).collect()
+    report = q.cv_report(spark, tables, grid, folds=2).collect()
+    assert {(r.kernel, r.c) for r in searched} == set(grid)
+    assert {(r.kernel, r.c): r.mean_accuracy for r in searched} == pytest.approx(
+        {(r.kernel, r.c): r.mean_test_score for r in report}, abs=0.02
+    )
+    refit = spark.read.parquet(f"{scratch_dir}/refit").first()
+    assert (refit.kernel, refit.c) == next((r.kernel, r.c) for r in searched if r["rank"] == 1)
+    assert refit.train_accuracy >= majority and all(r.std_test_score >= 0 for r in report)
