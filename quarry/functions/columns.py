@@ -12,6 +12,7 @@ __all__ = [
     "WHITE_SPACE", "ascii_lower", "band_of_total", "degree_class", "epoch_utc_date", "fingerprint_key",
     "flag_above", "flag_keywords", "fold_accents", "hash_uniform", "hex_byte", "log_bucket",
     "log_value", "parse_long", "percent", "seeded_uniform", "strip_space", "tokens", "utc_date",
+    "year_start",
 ]
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -60,6 +61,11 @@ def epoch_utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(_SECONDS_PER_DAY)).cast("int"))
 
 
+def year_start(year: Column) -> Column:
+    """The first day of a year, for reports that place whole years on a time axis."""
+    return F.make_date(year, F.lit(1), F.lit(1))
+
+
 def ascii_lower(c: Column) -> Column:
     """Lower-case ASCII letters only; every other character is kept as it is."""
     return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
+from quarry.functions import year_start
 from quarry.sources.edges import line_kind_counts, parse_edges, read_edge_list
 from quarry.sources.sinks import export_graph, write_delimited
 from quarry.sources.tables import (
@@ -114,3 +116,8 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, scratch_dir):
     spark.read.parquet(f"{source}/interactions.parquet").repartition(3).write.parquet(f"{scratch_dir}/interactions.parquet")
     one, many = (set(map(tuple, streaming_monthly_interactions(spark, d).collect())) for d in (source, scratch_dir))
     assert one == many and one
+
+
+def test_years_as_their_first_day(spark):
+    years = spark.createDataFrame([(1999,), (None,)], "year int")
+    assert [r[0] for r in years.select(year_start(F.col("year"))).collect()] == [date(1999, 1, 1), None]
