@@ -2,8 +2,9 @@
 
 The filter stores how often each word and pair of words occurs, rounded down to a power of two, as
 that many memberships: a count of 5 is three entries. A count is read back by probing one level
-after the other until one is missing. The filter is built in blocks, one per task, and sent to the
-executors; exact word counts stay a distributed table.
+after the other until one is missing. The filter is a table of blocks. Executors get as many of them
+at a time as fit into a fixed size, and texts are read once for each such part, so no count is left
+out however large the corpus. Exact word counts stay a distributed table.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.words import hashed_words, mixed, run_hashes, slices
-from quarry.session import checkpointed
+from quarry.session import checkpointed, discard, output_dir
 
 END = np.uint64(0x5EED)  # the token after the last word of a text
 PROBES = 3
 BITS_PER_ENTRY = 8
-FILTER_BYTES = 256 << 20  # at most, however large the corpus
+FILTER_BYTES = 256 << 20  # of the filter that executors hold at a time
+BLOCK_BYTES = 8 << 20  # of one block, about, at most
 FREQUENT = 1_000_000  # words whose exact counts are sent to the executors, at most
 SAMPLE_TEXTS = 500  # on which the weight of word pairs is estimated
 
@@ -60,13 +63,23 @@ def token_counts(texts: DataFrame, with_pairs: bool) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long")
 
 
+def rounded(levels: np.ndarray) -> np.ndarray:
+    """The middle of the range of counts that each level stands for; 0 if unseen."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels.astype(int) - 1), levels)
+
+
 class CountFilter:
-    """Rounded counts of 64-bit keys. ``blocks`` has the packed bits of each block."""
+    """Rounded counts of 64-bit keys, or those in some of ``total`` blocks.
+
+    ``blocks`` has the packed bits of each block from number ``first`` on. Keys that belong to other
+    blocks read as unseen.
+    """
 
-    def __init__(self, blocks: list[bytes]):
+    def __init__(self, blocks: list[bytes], first: int = 0, total: int | None = None):
         sizes = np.array([8 * len(block) for block in blocks], np.uint64)
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
         self.bits = np.frombuffer(b"".join(blocks), np.uint8)
+        self.first, self.total = first, total or len(blocks)
 
     @staticmethod
     def places(keys: np.ndarray, level: int, sizes) -> Iterator[np.ndarray]:
@@ -74,17 +87,9 @@ class CountFilter:
             yield mixed(keys + np.uint64((level * PROBES + probe) * 0x9E3779B97F4A7C15 % 2**64)) % sizes
 
     @classmethod
-    def block(cls, keys: np.ndarray, n: np.ndarray, most_bytes: int) -> bytes:
-        """Bits for the counts ``n`` of ``keys``.
-
-        If they need over ``most_bytes``, the least count kept rises until they fit; keys below it
-        read as unseen, and the model backs off to single words for them.
-        """
+    def block(cls, keys: np.ndarray, n: np.ndarray) -> bytes:
+        """Bits for the counts ``n`` of ``keys``."""
         levels = np.floor(np.log2(n)).astype(int) + 1
-        least = 1
-        while levels[levels >= least].sum() * BITS_PER_ENTRY > 8 * most_bytes:
-            least += 1
-        keys, levels = keys[levels >= least], levels[levels >= least]
         size = max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8)
         bits = np.zeros(size, bool)
         for level in range(1, levels.max(initial=0) + 1):
@@ -92,42 +97,120 @@ class CountFilter:
                 bits[places] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of the range of counts that each key's level stands for; 0 if unseen."""
-        levels = np.zeros(len(keys), int)
-        left, level = np.arange(len(keys)), 0
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many memberships each key has."""
+        keys, of = np.unique(keys, return_inverse=True)
+        levels = np.zeros(len(keys), np.uint8)
+        blocks = (keys >> np.uint64(1)) % np.uint64(self.total) - np.uint64(self.first)
+        left, level = np.flatnonzero(blocks < len(self.sizes)), 0
         while len(left):
             level += 1
-            block = (keys[left] >> np.uint64(1)) % np.uint64(len(self.sizes))
+            block = blocks[left]
             present = np.ones(len(left), bool)
             for places in self.places(keys[left], level, self.sizes[block]):
                 places += self.starts[block]
                 present &= (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left = left[present]
             levels[left] = level
-        return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+        return levels[of]
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return rounded(self.levels(keys))
+
+
+def token_levels(hashes: np.ndarray, held: pa.Array, part: CountFilter) -> np.ndarray:
+    """Two levels for each token: of the pair that it ends, and its own.
+
+    ``held`` has for each text what earlier parts of the filter gave, or NULL.
+    """
+    found = np.stack([part.levels(pairs(hashes)), part.levels(hashes)], axis=1)
+    if held.null_count == 0:
+        found += np.frombuffer(b"".join(held.to_pylist()), np.uint8).reshape(-1, 2)
+    return found
+
 
+def _with_held(texts: pa.Array, held: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    at = 0
+    for part in slices(texts):
+        yield part, held.slice(at, len(part))
+        at += len(part)
 
-def count_filter(texts: DataFrame) -> CountFilter:
-    """Filter with the counts of all tokens and pairs in ``texts`` (text)."""
-    spark = texts.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most_bytes = FILTER_BYTES // blocks
+
+def _levels(text: Column, held: Column, part: Broadcast) -> Column:
+    """``token_levels`` of each text as bytes."""
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for texts, before in _with_held(*batch):
+                hashes, rows = tokens(texts)
+                ends = 2 * np.searchsorted(rows, np.arange(len(texts) + 1))
+                data = token_levels(hashes, before, part.value).tobytes()
+                found += [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.array(found, pa.binary())
+
+    return F.arrow_udf(run, T.BinaryType())(text, held)
+
+
+class FilterTable:
+    """A count filter as a ``table`` (block, bits) of ``total`` blocks; blocks without keys are missing."""
+
+    def __init__(self, table: DataFrame, total: int):
+        self.table, self.total, self.whole = table, total, None
+        sizes = dict(table.select("block", F.octet_length("bits")).collect())
+        self.firsts, held = [0], 0
+        for number in range(total):
+            size = sizes.get(number, 8)
+            if held and held + size > FILTER_BYTES:
+                self.firsts.append(number)
+                held = 0
+            held += size
+
+    def part(self, i: int) -> Broadcast:
+        """Part ``i`` of the filter, sent to the executors; a filter of one part is sent once."""
+        if self.whole:
+            return self.whole
+        first, end = self.firsts[i], [*self.firsts, self.total][i + 1]
+        rows = self.table.where(F.col("block").between(first, end - 1)).coalesce(8).toLocalIterator()
+        built = {r["block"]: bytes(r["bits"]) for r in rows}
+        blocks = [built.pop(number, bytes(8)) for number in range(first, end)]
+        sent = self.table.sparkSession.sparkContext.broadcast(CountFilter(blocks, first, self.total))
+        if len(self.firsts) == 1:
+            self.whole = sent
+        return sent
+
+    def looked_up(self, rows: DataFrame, text: str) -> tuple[DataFrame, Broadcast, str | None]:
+        """``rows`` with ``_levels`` by all parts but the last, that part, and the folder to discard.
+
+        With one part, ``_levels`` is NULL and nothing is written.
+        """
+        spark, path = rows.sparkSession, None
+        rows = rows.withColumn("_levels", F.lit(None).cast("binary"))
+        for i in range(len(self.firsts) - 1):
+            part, before, path = self.part(i), path, output_dir(spark, "levels")
+            rows.withColumn("_levels", _levels(F.col(text), F.col("_levels"), part)).write.parquet(path)
+            part.destroy()
+            if before:
+                discard(spark, before)
+            rows = spark.read.parquet(path)
+        return rows, self.part(len(self.firsts) - 1), path
+
+
+def count_filter(texts: DataFrame, total: int) -> FilterTable:
+    """Filter with the counts of all tokens and pairs in ``texts`` (text), which have ``total`` tokens."""
+    most_bytes = 2 * total * BITS_PER_ENTRY // 8  # if no token or pair came twice
+    blocks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-most_bytes // BLOCK_BYTES))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.Table.from_batches(batches, pa.schema([("block", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
         numbers, keys, n = (held.column(name).to_numpy() for name in ("block", "key", "n"))
         for number in np.unique(numbers):
             own = numbers == number
-            bits = CountFilter.block(keys[own].view(np.uint64), n[own], most_bytes)
+            bits = CountFilter.block(keys[own].view(np.uint64), n[own])
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([bits], pa.binary())], ["block", "bits"])
 
     counted = token_counts(texts, with_pairs=True).withColumn("block", (F.shiftrightunsigned("key", 1) % blocks).cast("int"))
     summed = counted.repartitionById(blocks, "block").groupBy("block", "key").agg(F.sum("n").alias("n"))
-    # Written first: an iterator over the result itself would run one task after the other.
-    written = checkpointed(summed.mapInArrow(build, "block int, bits binary"))
-    built = {r["block"]: bytes(r["bits"]) for r in written.toLocalIterator()}
-    return CountFilter([built.get(i, bytes(8)) for i in range(blocks)])
+    return FilterTable(checkpointed(summed.mapInArrow(build, "block int, bits binary")), blocks)
 
 
 class LanguageModel:
@@ -136,45 +219,46 @@ class LanguageModel:
     ``frequent`` and ``frequent_n`` are the sorted hashes and exact counts of frequent words.
     """
 
-    def __init__(self, filter: CountFilter, total: int, distinct: int, frequent: np.ndarray, frequent_n: np.ndarray):
+    def __init__(self, filter: FilterTable, total: int, distinct: int, frequent: np.ndarray, frequent_n: np.ndarray):
         self.filter, self.total, self.distinct = filter, total, distinct
         self.frequent, self.frequent_n = frequent, frequent_n
         self.weights = np.zeros(64)
 
+    def __getstate__(self) -> dict:
+        """Executors get the filter apart from the model, in parts."""
+        return {**self.__dict__, "filter": None}
+
     def single(self, n):
         """Smoothed probability of a token that occurs ``n`` times."""
         return (n + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
-    def _parts(self, hashes: np.ndarray):
-        distinct, of = np.unique(np.insert(hashes, 0, END), return_inverse=True)
-        n = self.filter.counts(distinct)[of]
-        distinct, of = np.unique(pairs(hashes), return_inverse=True)
-        return self.filter.counts(distinct)[of], n[:-1], n[1:]
-
-    def fit_weights(self, hashes: np.ndarray) -> None:
+    def fit_weights(self, levels: np.ndarray, n: np.ndarray) -> None:
         """Weight of pairs by the count of the first word, from texts the model has learned.
 
-        Each pair is judged by the counts without itself, so that having seen it does not count.
+        ``levels`` has the different levels (pair, word before, word) of their tokens, and ``n`` how
+        often each occurs. Each pair is judged by the counts without itself, so that having seen it
+        does not count.
         """
-        pair, before, word = self._parts(hashes)
+        pair, before, word = rounded(levels).T
         by_pair = np.maximum(pair - 1, 0) / np.maximum(before - 1, 1)
         by_word, level = self.single(word - (word > 0)), np.log2(before + 1).astype(int)
+        seen = np.bincount(level, n, 64)
         weights = np.full(64, 0.3)
         for _ in range(20):
             mixed_in = weights[level] * np.minimum(by_pair, 1)
             share = mixed_in / (mixed_in + (1 - weights[level]) * by_word)
-            seen = np.bincount(level, minlength=64)
-            weights = np.minimum(np.bincount(level, share, 64) / np.maximum(seen, 1), 0.99)
+            weights = np.minimum(np.bincount(level, n * share, 64) / np.maximum(seen, 1), 0.99)
         self.weights = weights
 
-    def log_chances(self, hashes: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
-        pair, before, word = self._parts(hashes)
+    def log_chances(self, levels: np.ndarray) -> np.ndarray:
+        """log10 probability of each token after the one before it, by ``token_levels``."""
+        pair, word = rounded(levels).T
+        before = np.roll(word, 1)  # the last token is an end, like that before the first
         weight = self.weights[np.log2(before + 1).astype(int)]
         by_pair = np.minimum(pair / np.maximum(before, 1), 1)
         return np.log10(weight * by_pair + (1 - weight) * self.single(word))
 
-    def scores(self, texts: pa.Array) -> pa.Array:
+    def scores(self, texts: pa.Array, held: pa.Array, part: CountFilter) -> pa.Array:
         hashes, rows = tokens(texts)
         distinct, of = np.unique(hashes, return_inverse=True)
         at = np.minimum(np.searchsorted(self.frequent, distinct), max(0, len(self.frequent) - 1))
@@ -186,7 +270,7 @@ class LanguageModel:
         ends = np.insert(np.cumsum(per_text(rare)).astype(np.int32), 0, 0)
         return pa.StructArray.from_arrays([
             pa.array(np.bincount(rows, minlength=len(texts))), pa.array(per_text(known[of]).astype(np.int64)),
-            pa.array(per_text(single[of])), pa.array(per_text(self.log_chances(hashes))),
+            pa.array(per_text(single[of])), pa.array(per_text(self.log_chances(token_levels(hashes, held, part)))),
             pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
         ], ["n_tokens", "n_known", "words", "score", "rare"])
 
@@ -198,6 +282,27 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(values, ["key", "n"])
 
 
+def level_counts(texts: DataFrame, filter: FilterTable) -> tuple[np.ndarray, np.ndarray]:
+    """The different levels (pair, word before, word) of all tokens in ``texts`` (text), and their numbers."""
+    rows, last, path = filter.looked_up(texts.select("text"), "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << 18, np.int64)
+        for batch in batches:
+            for part, held in _with_held(*batch.columns):
+                pair, word = token_levels(tokens(part)[0], held, last.value).astype(int).T
+                seen += np.bincount(pair << 12 | np.roll(word, 1) << 6 | word, minlength=len(seen))
+        codes = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(seen[codes])], ["code", "n"])
+
+    found = rows.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()
+    if path:
+        last.destroy()
+        discard(texts.sparkSession, path)
+    codes = np.array([r["code"] for r in found], int)
+    return np.stack([codes >> 12, codes >> 6 & 63, codes & 63], axis=1), np.array([r["n"] for r in found], float)
+
+
 def fit_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of ``texts`` (text), and the exact counts (key, n) of all its tokens.
 
@@ -216,25 +321,26 @@ def fit_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     keys = np.frombuffer(b"".join(r["key"] for r in packed), np.uint64)
     n = np.frombuffer(b"".join(r["n"] for r in packed), np.int64)
     order = np.argsort(keys)
-    model = LanguageModel(
-        count_filter(texts), sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), keys[order], n[order]
-    )
-    sample = [r["text"] for r in texts.limit(SAMPLE_TEXTS).collect()]
-    for part in slices(pa.array(sample, pa.large_string()), 1 << 40):
-        model.fit_weights(tokens(part)[0])
+    total = sum(r["n"] for r in sizes)
+    model = LanguageModel(count_filter(texts, total), total, sum(r["words"] for r in sizes), keys[order], n[order])
+    model.fit_weights(*level_counts(texts.limit(SAMPLE_TEXTS), model.filter))
     return model, counts
 
 
-def text_scores(text: Column, model: LanguageModel) -> Column:
+def text_scores(text: Column, held: Column, model: LanguageModel, part: Broadcast) -> Column:
     """Struct with the number of tokens, the model's log10 probability ``score``, and parts of the
-    exact single-word score: ``n_known`` and ``words`` for frequent words, hashes of the ``rare``."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    exact single-word score: ``n_known`` and ``words`` for frequent words, hashes of the ``rare``.
+
+    ``part`` is the last part of the filter, and ``held`` has the levels by those before it."""
+    shared = model.filter.table.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays([shared.value.scores(part) for part in slices(texts)])
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([
+                shared.value.scores(texts, before, part.value) for texts, before in _with_held(*batch)
+            ])
 
-    return F.arrow_udf(run, SCORES)(text)
+    return F.arrow_udf(run, SCORES)(text, held)
 
 
 def with_scores(documents: DataFrame, model: LanguageModel, counts: DataFrame, text: str = "text") -> DataFrame:
@@ -246,10 +352,15 @@ def with_scores(documents: DataFrame, model: LanguageModel, counts: DataFrame, t
     """
     own = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in documents.columns if c != text and c not in own]
-    scored = documents.select(
+    rows, last, path = model.filter.looked_up(documents, text)
+    scored = rows.select(
         F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_kept"),
-        text_scores(F.col(text), model).alias("_found"),
+        text_scores(F.col(text), F.col("_levels"), model, last).alias("_found"),
     )
+    if path:
+        scored = checkpointed(scored)
+        last.destroy()
+        discard(documents.sparkSession, path)
     # One row stands for the text itself, under a key that no word has, and one for each rare word.
     words = scored.select(
         "_row", "_kept", "_found",
