@@ -27,7 +27,6 @@ BITS_PER_ENTRY = 8
 FILTER_BYTES = 256 << 20  # of the filter that executors hold at a time
 BLOCK_BYTES = 8 << 20  # of one block, about, at most
 FREQUENT = 1_000_000  # words whose exact counts are sent to the executors, at most
-SAMPLE_TEXTS = 500  # on which the weight of word pairs is estimated
 
 SCORES = T.StructType([
     T.StructField("n_tokens", T.LongType()),
@@ -323,7 +322,7 @@ def fit_language_model(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     order = np.argsort(keys)
     total = sum(r["n"] for r in sizes)
     model = LanguageModel(count_filter(texts, total), total, sum(r["words"] for r in sizes), keys[order], n[order])
-    model.fit_weights(*level_counts(texts.limit(SAMPLE_TEXTS), model.filter))
+    model.fit_weights(*level_counts(texts, model.filter))
     return model, counts
 
 
