@@ -1,8 +1,10 @@
-"""Finds long paragraphs that recur across documents, word for word or slightly changed.
+"""Finds long passages that recur across documents, word for word or slightly changed.
 
-A paragraph is a line. Paragraphs whose sets of five-word shingles are similar collide in at least
-one of several bands of MinHash values with high probability; colliding paragraphs are compared
-exactly. Equal paragraphs are compared once, whatever their number.
+A candidate is a long line, or a paragraph that starts at any line or sentence and runs on over the
+following ones until it is long enough. Paragraphs whose sets of five-word shingles are similar
+collide in at least one of several bands of MinHash values with high probability; colliding
+paragraphs are compared exactly. Equal paragraphs are compared once, whatever their number. Repeated
+paragraphs that overlap are reported as one passage.
 """
 
 from __future__ import annotations
@@ -12,22 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.components import connected_components
-from quarry.llm.words import hashed_words, mixed, range_hashes, run_hashes, slices, text_bytes
+from quarry.llm.words import Words, hashed_words, mixed, range_hashes, run_hashes, slices, text_bytes
 from quarry.session import checkpointed
 
 SHINGLE = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 50
 BAND_ROWS = 4
+BROADCAST_ROWS = 1_000_000  # paragraphs whose hashes are sent to the executors, at most
 
 PARAGRAPHS = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()),
+    T.StructField("word", T.LongType()),
     T.StructField("n_words", T.LongType()),
     T.StructField("hash", T.LongType()),
     T.StructField("bands", T.ArrayType(T.LongType())),
@@ -40,20 +44,62 @@ def bands_for(similarity: float, recall: float = 0.999, rows: int = BAND_ROWS) -
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def long_paragraphs(texts: pa.Array, least_words: int, bands: int) -> pa.Array:
-    """Paragraphs of ``least_words`` words or more of a part given by ``slices``, per text.
+def _overlap(first: np.ndarray, last: np.ndarray, other_first: np.ndarray, other_last: np.ndarray) -> np.ndarray:
+    """Share of the words of two ranges that lie in both."""
+    both = np.maximum(np.minimum(last, other_last) - np.maximum(first, other_first), 0)
+    return both / (last - first + other_last - other_first - both)
+
+
+def paragraph_ranges(words: Words, data: np.ndarray, least: int, most_overlap: float) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of each paragraph of ``least`` words or more, in order.
 
-    ``start`` and ``end`` count code points, from the first word to the end of the last. ``hash``
-    tells apart paragraphs that differ in more than white space and ASCII case.
+    Neighbours that overlap by more than ``most_overlap`` would pass for copies of each other. Of
+    these a long line stays, or else the one whose first words have the least hash, so that
+    copies of a text keep the same ones.
     """
-    words = hashed_words(texts)
-    data, offsets = text_bytes(texts)
+    if len(words.rows) < least:
+        return np.empty(0, int), np.empty(0, int)
     lines = np.searchsorted(np.flatnonzero(data == 10), words.starts)
     changes = (np.diff(lines) != 0) | (np.diff(words.rows) != 0)
-    first = np.concatenate([[0], np.flatnonzero(changes) + 1]) if len(lines) else np.empty(0, int)
-    last = np.append(first[1:], len(lines)) if len(lines) else first
-    long = last - first >= max(least_words, SHINGLE)
+    first = np.concatenate([[0], np.flatnonzero(changes) + 1])
+    last = np.append(first[1:], len(lines))
+    long = last - first >= least
     first, last = first[long], last[long]
+
+    stops, closing = np.isin(data, list(b".!?")), np.isin(data, list(b"\"')]"))
+    ended = stops[words.ends - 1] | closing[words.ends - 1] & stops[words.ends - 2]
+    bounds = np.concatenate([[0], np.flatnonzero(changes | ended[:-1]) + 1, [len(lines)]])
+    starts = bounds[:-1]
+    starts = starts[starts + least <= np.searchsorted(words.rows, words.rows[starts], side="right")]
+    ends = bounds[np.searchsorted(bounds, starts + least)]
+    ends = np.where(ends - starts > 2 * least, starts + least, ends)
+    if len(first):
+        after = np.searchsorted(first, starts, side="right")
+        apart = np.ones(len(starts), bool)
+        for near in (np.maximum(after - 1, 0), np.minimum(after, len(first) - 1)):
+            apart &= _overlap(starts, ends, first[near], last[near]) <= most_overlap
+        starts, ends = starts[apart], ends[apart]
+    order, kept = run_hashes(words.hashes, SHINGLE)[starts], np.ones(len(starts), bool)
+    for step in range(1, len(starts)):
+        close = np.flatnonzero(_overlap(starts[:-step], ends[:-step], starts[step:], ends[step:]) > most_overlap)
+        if not len(close):
+            break
+        kept[np.where(order[close + step] < order[close], close, close + step)] = False
+    first, last = np.append(first, starts[kept]), np.append(last, ends[kept])
+    in_order = np.lexsort((last, first))
+    return first[in_order], last[in_order]
+
+
+def long_paragraphs(texts: pa.Array, least_words: int, bands: int, similarity: float = SIMILARITY) -> pa.Array:
+    """Paragraphs of ``least_words`` words or more of a part given by ``slices``, per text.
+
+    ``start`` and ``end`` count code points, from the first word to the end of the last; ``word`` is
+    the number of the first. ``hash`` tells apart paragraphs that differ in more than white space and
+    ASCII case.
+    """
+    words = hashed_words(texts)
+    data, offsets = text_bytes(texts)
+    first, last = paragraph_ranges(words, data, max(least_words, SHINGLE), 0.9 * similarity)
     points = np.zeros(len(data) + 1, np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=points[1:])
     rows = words.rows[first]
@@ -71,17 +117,17 @@ def long_paragraphs(texts: pa.Array, least_words: int, bands: int) -> pa.Array:
             keys[:, i // BAND_ROWS] = mixed(keys[:, i // BAND_ROWS] * factor + least + np.uint64(i))
     found = pa.StructArray.from_arrays([
         pa.array(points[words.starts[first]] - before), pa.array(points[words.ends[last - 1]] - before),
-        pa.array(last - first), pa.array(range_hashes(words.hashes, first, last).view(np.int64)),
+        pa.array(first - np.searchsorted(words.rows, rows)), pa.array(last - first), pa.array(range_hashes(words.hashes, first, last).view(np.int64)),
         pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * bands), pa.array(keys.view(np.int64).ravel())),
         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.astype(np.uint32).view(np.int32))),
-    ], ["start", "end", "n_words", "hash", "bands", "shingles"])
+    ], ["start", "end", "word", "n_words", "hash", "bands", "shingles"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)), found)
 
 
-def _paragraphs(text: Column, least_words: int, bands: int) -> Column:
+def _paragraphs(text: Column, least_words: int, bands: int, similarity: float) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([long_paragraphs(part, least_words, bands) for part in slices(texts)])
+            yield pa.concat_arrays([long_paragraphs(part, least_words, bands, similarity) for part in slices(texts)])
 
     return F.arrow_udf(run, PARAGRAPHS)(text)
 
@@ -97,8 +143,10 @@ def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFr
     ).select("a", "b")
 
 
-def similar_paragraphs(distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(node, component) for paragraphs (hash, bands, shingles) that are linked by similarity.
+def similar_paragraphs(distinct: DataFrame, wording: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, component) for paragraphs (hash, bands) that are linked by similarity.
+
+    ``wording`` has their (hash, shingles); rows may repeat, and only those that collide are kept.
 
     Of the paragraphs that share a band value, one is first compared with all others: that which
     collides with most. A paragraph that does not come into its component may still be linked to
@@ -110,8 +158,12 @@ def similar_paragraphs(distinct: DataFrame, similarity: float = SIMILARITY) -> D
     sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = checkpointed(entries.join(sizes, "band"))
     weights = shared.groupBy("hash").agg(F.sum("size").alias("weight"))
-    shingles = checkpointed(distinct.select("hash", F.array_distinct("shingles").alias("shingles")).join(
-        weights, "hash", "left_semi"
+    weights = checkpointed(weights)
+    colliding = weights.select("hash")
+    if weights.count() <= BROADCAST_ROWS:
+        colliding = F.broadcast(colliding)
+    shingles = checkpointed(wording.join(colliding, "hash", "left_semi").dropDuplicates(["hash"]).select(
+        "hash", F.array_distinct("shingles").alias("shingles")
     ))
     leaders = shared.join(weights, "hash").groupBy("band").agg(F.max(F.struct("weight", "hash"))["hash"].alias("leader"))
     members = checkpointed(shared.select("band", "hash").join(leaders, "band"))
@@ -160,27 +212,55 @@ def similar_paragraphs(distinct: DataFrame, similarity: float = SIMILARITY) -> D
     return connected_components(links.union(_similar(rest, shingles, similarity)))
 
 
+def _merged(places: DataFrame, *keys: str) -> DataFrame:
+    """``places`` with ``_run``, the least place (word, passage) of those it overlaps with, per ``keys``."""
+    own = Window.partitionBy(*keys).orderBy("word", "passage")
+    before = F.max(F.col("word") + F.col("n_words")).over(own.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(before.isNull() | (F.col("word") >= before), F.struct("word", "passage"))
+    return places.withColumn("_begins", begins).withColumn(
+        "_run", F.last("_begins", ignorenulls=True).over(own.rowsBetween(Window.unboundedPreceding, 0))
+    ).drop("_begins")
+
+
 def repeated_paragraphs(
     documents: DataFrame, least_words: int = LEAST_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """A row for each paragraph that occurs again: its place, its ``passage_id`` and ``removed``.
+    """A row for each passage that occurs again: its place, its ``passage_id`` and ``removed``.
 
     ``documents`` has ``doc_id`` and ``text``. Of each group of similar paragraphs, the one with the
-    least ``doc_id`` and start is kept and the others are marked as removed. NULL texts and shorter
-    paragraphs never appear. Of repeated rows, all but one count as repeats.
+    least ``doc_id`` and start is kept and the others are marked as removed. Kept paragraphs that
+    overlap are one passage, and so are their copies where these overlap. NULL texts and shorter
+    passages never appear. Of repeated rows, all but one count as repeats.
     """
-    bands = bands_for(similarity)
-    found = checkpointed(
-        documents.select("doc_id", F.inline(_paragraphs(F.col("text"), least_words, bands)))
-    )
-    linked = similar_paragraphs(found.select("hash", "bands", "shingles").dropDuplicates(["hash"]), similarity)
-    places = found.select("doc_id", "start", "end", "n_words", "hash").join(
-        linked, F.col("hash") == F.col("node"), "left"
-    ).select("doc_id", "start", "end", "n_words", F.coalesce("component", "hash").alias("passage_id"))
-    # Repeated rows are told apart by a number that only breaks ties.
-    places = checkpointed(places.withColumn("_row", F.monotonically_increasing_id()))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "start", "_row")
-    groups = places.groupBy("passage_id").agg(F.count("*").alias("_n"), F.min(order).alias("_first")).where("_n > 1")
-    return places.join(groups, "passage_id").select(
-        "doc_id", "start", "end", "n_words", "passage_id", (F.col("_row") != F.col("_first._row")).alias("removed")
+    def paragraphs(bands: int) -> Column:
+        return F.inline(_paragraphs(F.col("text"), least_words, bands, similarity))
+
+    # Repeated rows are told apart by a number.
+    found = checkpointed(documents.select(
+        "doc_id", F.monotonically_increasing_id().alias("_row"), "text"
+    ).select("doc_id", "_row", paragraphs(bands_for(similarity))).drop("shingles"))
+    linked = similar_paragraphs(
+        found.select("hash", "bands").dropDuplicates(["hash"]),
+        documents.select(paragraphs(0)).select("hash", "shingles"), similarity,
     )
+    places = checkpointed(found.drop("bands").join(linked, F.col("hash") == F.col("node"), "left").select(
+        "doc_id", "_row", "start", "end", "word", "n_words", F.coalesce("component", "hash").alias("passage")
+    ))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "word", "n_words", "start", "end")
+    groups = places.groupBy("passage").agg(F.count("*").alias("_n"), F.min(order).alias("_first")).where("_n > 1")
+    # What overlaps with the kept paragraph is no copy of it.
+    copies = checkpointed(places.join(groups, "passage").where(
+        (F.col("_row") != F.col("_first._row")) | (F.col("word") >= F.col("_first.word") + F.col("_first.n_words"))
+    ).drop("_n"))
+    kept = checkpointed(_merged(
+        copies.dropDuplicates(["passage"]).select("passage", "_first.*"), "_row"
+    ).withColumn("passage_id", F.col("_run.passage")))
+    removed = _merged(copies.drop("_first").join(kept.select("passage", "passage_id"), "passage"), "_row", "passage_id")
+
+    def passages(rows: DataFrame, are_removed: bool) -> DataFrame:
+        return rows.groupBy("_row", "passage_id", "_run").agg(
+            F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"),
+            (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"),
+        ).select("doc_id", "start", "end", "n_words", "passage_id", F.lit(are_removed).alias("removed"))
+
+    return passages(kept, False).unionByName(passages(removed, True))
