@@ -25,7 +25,7 @@ STRONG = [
 WEAK = [
     ("login", r"""\b(?i:user(?:name|_?id)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+_.-]+)""", 1, 3),
     ("endpoint", r"""\b(?:https?|ftp|ssh|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", 0, 10),
-    ("value", r"""(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]{0,60}[0-9])(?=[a-z0-9+/]{0,60}[A-Z])[A-Za-z0-9+/]{20,}={0,2}""", 0, 20),
+    ("value", r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/]{0,60}[0-9])(?=[a-z0-9+/]{0,60}[A-Z])[A-Za-z0-9+/]{20,}={0,2}""", 0, 20),
 ]
 SECRETS = ("assign", "hex", "value")
 KINDS = [kind for kind, *_ in STRONG + WEAK]
