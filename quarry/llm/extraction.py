@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import checkpointed
+
 TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)"""
     r"""|((?i:script|style|title|textarea|noscript|template|iframe))\b[^>]*>.*?(?:</(?i:\1)\s*>|\Z)"""
@@ -147,23 +149,21 @@ def _blocks(pages: Column) -> Column:
     return F.arrow_udf(run, BLOCKS)(pages)
 
 
-def site_templates(blocks: DataFrame, least_pages: int = 5, least_share: float = 0.02) -> DataFrame:
-    """Per ``_host``, the array ``_template`` of subtree hashes that recur on its pages.
+def site_templates(blocks: DataFrame, least_pages: int = 5) -> DataFrame:
+    """Per ``_host`` and ``_content``, the array ``_template`` of subtrees that recur on the host's pages.
 
-    A subtree counts once for pages with the same content, so copies of one article do not make a
-    template. It needs ``least_pages`` pages and the share ``least_share`` of the host's pages,
-    which bounds the number of subtrees kept for a host.
+    ``_content`` stands for the content of a page. A subtree counts once for pages with the same
+    content, so copies of one article do not make a template. It needs ``least_pages`` pages,
+    however many the host has.
     """
-    content = F.xxhash64(F.filter("_blocks", lambda b: b["content"])["text"])
-    subtrees = F.array_distinct(F.flatten(F.transform("_blocks", lambda b: b["within"])))
-    pages = blocks.where(F.col("_host").isNotNull()).select("_host", content.alias("content"), subtrees.alias("subtrees"))
-    # NULL stands for the page itself.
-    seen = pages.select(
-        "_host", "content", F.explode(F.concat(F.array(F.lit(None).cast("long")), "subtrees")).alias("subtree")
-    ).distinct().groupBy("_host", "subtree").count()
-    totals = seen.where("subtree IS NULL").select("_host", F.col("count").alias("pages"))
-    often = seen.where(F.col("subtree").isNotNull() & (F.col("count") >= least_pages)).join(totals, "_host")
-    return often.where(F.col("count") >= least_share * F.col("pages")).groupBy("_host").agg(
+    subtrees = F.flatten(F.transform("_blocks", lambda b: F.transform(
+        b["within"], lambda key: F.struct(key.alias("subtree"), b["content"].alias("shown"))
+    )))
+    seen = checkpointed(blocks.where(F.col("_host").isNotNull()).select(
+        "_host", "_content", F.inline(F.array_distinct(subtrees))
+    ).groupBy("_host", "_content", "subtree").agg(F.max("shown").alias("shown")))
+    often = seen.groupBy("_host", "subtree").count().where(F.col("count") >= least_pages).drop("count")
+    return seen.where("shown").join(often, ["_host", "subtree"]).groupBy("_host", "_content").agg(
         F.collect_list("subtree").alias("_template")
     )
 
@@ -175,10 +175,12 @@ def with_main_text(pages: DataFrame, page: str = "html", url: str = "url") -> Da
     for NULL and for pages without content. A page without a host has no template.
     """
     host = F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    blocks = pages.withColumns({"_host": F.nullif(host, F.lit("")), "_blocks": _blocks(F.col(page))}).drop(page)
+    blocks = pages.withColumns({"_host": F.nullif(host, F.lit("")), "_blocks": _blocks(F.col(page))}).drop(page).withColumn(
+        "_content", F.xxhash64(F.filter("_blocks", lambda b: b["content"])["text"])
+    )
     kept = F.filter("_blocks", lambda b: b["content"] & ~F.coalesce(
         F.arrays_overlap(b["within"], F.col("_template")), F.lit(False)
     ))
-    return blocks.join(site_templates(blocks), "_host", "left").withColumn(
+    return blocks.join(site_templates(blocks), ["_host", "_content"], "left").withColumn(
         "main_text", F.array_join(kept["text"], "\n\n")
-    ).drop("_host", "_blocks", "_template")
+    ).drop("_host", "_content", "_blocks", "_template")
