@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    decontamination, extraction, language, licences, packing, paragraphs, quality, scoring, secrets, simhash,
+    alignment, decontamination, extraction, language, licences, packing, paragraphs, quality, scoring, search,
+    secrets, simhash, toxicity,
 )
+
 SEQUENCE_TOKENS = 1024
+TOXIC_SCORE = 0.7  # from which a document counts as toxic
 RULE_SAMPLE_ROWS = 2000  # on which the order of the quality rules is estimated
 
 
@@ -126,3 +129,26 @@ def pack_documents(documents: DataFrame) -> DataFrame:
         "doc_id", F.inline(packing.token_pieces(F.col("text"), ranks, SEQUENCE_TOKENS))
     ).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of them is held out from learning."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(documents, labels)
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies overlap in every document."""
+    return alignment.with_pair_support(
+        _table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")
+    )

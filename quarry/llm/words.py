@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 SPACES = r"[ \t-\r]+"
 
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# All ASCII bytes but letters and digits; between them stand the terms of search and subword models.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -76,10 +78,10 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def hashed_words(texts: pa.Array) -> Words:
-    """The words of a part given by ``slices``."""
+def hashed_words(texts: pa.Array, separators: np.ndarray = _IS_SPACE) -> Words:
+    """The words of a part given by ``slices``; ``separators`` marks the bytes that end a word."""
     data, offsets = text_bytes(texts)
-    solid = ~_IS_SPACE[data]
+    solid = ~separators[data]
     breaks = np.zeros(len(data) + 1, bool)  # before these bytes a text begins
     breaks[offsets] = True
     first = solid.copy()
