@@ -25,7 +25,8 @@ BUCKETS = 1 << 17  # n-grams share this many vectors
 DIMENSIONS = 8
 EPOCHS = 40
 DECAY = 1e-5
-SAMPLE_ROWS = (6000, 2000)  # labelled clean and toxic texts to learn from, at most
+SAMPLE_ROWS = (4000, 1000)  # labelled clean and toxic texts to learn from, at most
+PART_BYTES = 1 << 20  # text that is learned from at a time, which bounds the memory
 LONGEST = 100_000  # characters of a text to learn from; longer ones are scored all the same
 
 
@@ -70,10 +71,9 @@ def subword_bags(texts: pa.Array) -> Bags:
             inner = inner[:n] & (letters[size - 2 : size - 2 + n] != 32)
         if size in GRAMS:
             at = np.flatnonzero(inner[:n])
-            gram_words.append(np.searchsorted(places, at + 1, side="right") - 1)
-            buckets.append(mixed(hashes[at] + np.uint64(size)) % np.uint64(BUCKETS))
-    # Words of one byte have one n-gram of three.
-    gram_words, buckets = np.concatenate(gram_words), np.concatenate(buckets).astype(np.int64)
+            gram_words.append((np.searchsorted(places, at + 1, side="right") - 1).astype(np.int32))
+            buckets.append((mixed(hashes[at] + np.uint64(size)) % np.uint64(BUCKETS)).astype(np.int32))
+    gram_words, buckets = np.concatenate(gram_words), np.concatenate(buckets)
     return Bags(
         pairs // (len(first) + 1), pairs % (len(first) + 1), gram_words, buckets,
         np.bincount(gram_words, minlength=len(first)),
@@ -99,32 +99,39 @@ def train(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityMo
     """
     if not toxic.any():
         return ToxicityModel(np.zeros(BUCKETS), -np.inf)
-    bags = subword_bags(texts)
-    weights = weights / weights.sum()
+    parts, first = [], 0
+    for part in slices(texts, PART_BYTES):
+        rows = slice(first, first + len(part))
+        parts.append((subword_bags(part), toxic[rows], weights[rows] / weights.sum()))
+        first = rows.stop
+    words = sum(len(bags.rows) for bags, *_ in parts)
     random = np.random.default_rng(0)
     vectors = random.normal(0, 0.01, (BUCKETS, DIMENSIONS))
     direction = random.normal(0, 1, DIMENSIONS)
-    bias = np.array([np.log((weights[toxic].sum() + 1e-6) * len(toxic) / max(1, len(bags.rows)))])
-    parts = (vectors, direction, bias)
-    means, squares = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
+    bias = np.array([np.log(weights[toxic].sum() / weights.sum() * len(toxic) / max(1, words))])
+    learned = (vectors, direction, bias)
+    means, squares = [np.zeros_like(p) for p in learned], [np.zeros_like(p) for p in learned]
     for step in range(1, EPOCHS + 1):
-        odds = _word_log_odds(bags, ToxicityModel(vectors @ direction, bias[0]))
-        clean = np.exp(-np.bincount(bags.rows, np.logaddexp(0, odds)[bags.words], len(texts)))
-        slope = weights * np.where(toxic, -clean / np.maximum(1 - clean, 1e-6), 1)
-        by_word = np.bincount(bags.words, slope[bags.rows], len(odds)) / (1 + np.exp(-odds))
-        by_gram = np.bincount(
-            bags.buckets, (by_word / np.maximum(bags.n_grams, 1))[bags.gram_words], BUCKETS
-        )
-        slopes = (
-            np.outer(by_gram, direction) + DECAY * vectors, by_gram @ vectors, by_word.sum(keepdims=True)
-        )
-        for part, g, mean, square in zip(parts, slopes, means, squares):
+        model = ToxicityModel(vectors @ direction, bias[0])
+        by_gram, by_bias = (sum(slopes) for slopes in zip(*(_slopes(*part, model) for part in parts)))
+        slopes = np.outer(by_gram, direction) + DECAY * vectors, by_gram @ vectors, np.array([by_bias])
+        for values, g, mean, square in zip(learned, slopes, means, squares):
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
-            part -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            values -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return ToxicityModel(vectors @ direction, float(bias[0]))
 
 
+def _slopes(bags: Bags, toxic: np.ndarray, weights: np.ndarray, model: ToxicityModel) -> tuple[np.ndarray, float]:
+    """Slope of the log loss over some texts, by what each n-gram adds and by the bias."""
+    odds = _word_log_odds(bags, model)
+    clean = np.exp(-np.bincount(bags.rows, np.logaddexp(0, odds)[bags.words], len(toxic)))
+    by_text = weights * np.where(toxic, -clean / np.maximum(1 - clean, 1e-6), 1)
+    by_word = np.bincount(bags.words, by_text[bags.rows], len(odds)) / (1 + np.exp(-odds))
+    by_gram = (by_word / np.maximum(bags.n_grams, 1))[bags.gram_words]
+    return np.bincount(bags.buckets, by_gram, BUCKETS), by_word.sum()
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learns from ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
