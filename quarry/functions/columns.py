@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "WHITE_SPACE", "ascii_lower", "band_of_total", "degree_class", "epoch_utc_date", "fingerprint_key",
     "flag_above", "flag_keywords", "fold_accents", "hash_uniform", "hex_byte", "log_bucket",
-    "log_value", "parse_long", "percent", "seeded_uniform", "strip_space", "tokens", "utc_date",
+    "log_value", "parse_long", "percent", "plain_number", "seeded_uniform", "strip_space", "tokens", "utc_date",
     "year_start",
 ]
 
@@ -115,14 +115,16 @@ def degree_class(degree: Column) -> Column:
     return F.when(degree <= 3, "low").when(degree <= 5, "middle").otherwise("high")
 
 
-def flag_above(text: Column, threshold: float = 100.0) -> Column:
-    """1 if the text, trimmed, is a plain decimal number above ``threshold``; 0 if not above.
-
-    NULL when the text is NULL or not a plain number ('$45', '1,299.00', 'n/a', '').
-    """
+def plain_number(text: Column) -> Column:
+    """The value of a text that is, trimmed, a plain decimal number; NULL for any other text, such
+    as '$45', '1,299.00', 'n/a' or ''."""
     t = F.trim(text)
-    plain = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
-    return F.when(plain, (t.try_cast("double") > F.lit(threshold)).cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), t.try_cast("double"))
+
+
+def flag_above(text: Column, threshold: float = 100.0) -> Column:
+    """1 if the text is a plain number above ``threshold``, 0 if it is one not above, else NULL."""
+    return (plain_number(text) > F.lit(threshold)).cast("int")
 
 
 def flag_keywords(text: Column, words: tuple[str, ...] = ("discount", "offer", "sale")) -> Column:

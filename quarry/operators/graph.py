@@ -106,6 +106,34 @@ def average_degree(simple: DataFrame) -> DataFrame:
     )
 
 
+def triangles(simple: DataFrame) -> DataFrame:
+    """Neighbours and triangles of every node of a simple undirected graph (``u``, ``v``).
+
+    Every edge points from the node with fewer neighbours to the one with more, so that even a hub
+    linked with everyone has at most sqrt(2 E) edges that leave it. The nodes that the edges of both ends
+    lead to close a triangle, and each triangle is found at one edge only.
+    """
+    degrees = endpoint_counts(simple, "u", "v")
+    ranked = simple.join(degrees.toDF("u", "du"), "u").join(degrees.toDF("v", "dv"), "v")
+    upwards = F.struct("du", "u") < F.struct("dv", "v")
+    directed = checkpointed(ranked.select(
+        F.when(upwards, F.col("u")).otherwise(F.col("v")).alias("low"),
+        F.when(upwards, F.col("v")).otherwise(F.col("u")).alias("high"),
+    ))
+    leaving = directed.groupBy("low").agg(F.collect_list("high").alias("to"))
+    closed = directed.join(leaving.toDF("high", "from_high"), "high").join(leaving.toDF("low", "from_low"), "low").select(
+        "low", "high", F.array_intersect("from_low", "from_high").alias("third")
+    ).filter(F.size("third") > 0)
+    corners = F.concat(
+        F.array(*[F.struct(F.col(c).alias("node"), F.size("third").cast("bigint").alias("n")) for c in ("low", "high")]),
+        F.transform("third", lambda node: F.struct(node.alias("node"), F.lit(1).cast("bigint").alias("n"))),
+    )
+    counts = closed.select(F.inline(corners)).groupBy("node").agg(F.sum("n").alias("triangles"))
+    return degrees.join(counts, "node", "left").select(
+        "node", F.col("degree").alias("neighbours"), F.coalesce("triangles", F.lit(0)).alias("triangles")
+    )
+
+
 def pagerank(
     spark: SparkSession,
     edges: DataFrame,

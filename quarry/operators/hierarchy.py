@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import percent
+from quarry.session import checkpointed
 
 
 def root_nodes(tree: DataFrame, parent: str = "parent_id") -> DataFrame:
@@ -44,3 +45,30 @@ def share_of_total(counts: DataFrame, value: str, out: str = "percentage") -> Da
     """
     total = F.sum(value).over(Window.partitionBy())
     return counts.withColumn(out, percent(F.col(value), total))
+
+
+def roots_of_all(tree: DataFrame, id_col: str = "id", parent: str = "parent_id") -> DataFrame:
+    """The root above each node (``node``, ``root``), over any number of levels; ids are unique.
+
+    Every step doubles the number of levels that a node has climbed, so a chain of a thousand
+    levels takes ten steps. Only nodes still on their way are joined. Nodes whose chain meets an id
+    that is missing or no integer never get to a root, nor do those above which it runs in a
+    circle; they have no row.
+    """
+    roots = root_nodes(tree, parent).select(F.col(id_col).alias("node"), F.col(id_col).alias("root"))
+    climbing = tree.select(F.col(id_col).alias("node"), F.col(parent).try_cast("int").alias("above")).join(
+        roots, "node", "left_anti"
+    )
+    # A chain without a circle has fewer links than there are nodes.
+    steps, found = climbing.count().bit_length(), checkpointed(roots)
+    climbing = checkpointed(climbing.where(F.col("above").isNotNull()))
+    for _ in range(steps):
+        arrived = climbing.join(found.select(F.col("node").alias("above"), "root"), "above").select("node", "root")
+        higher = climbing.select(F.col("node").alias("above"), F.col("above").alias("next"))
+        climbing = checkpointed(
+            climbing.join(higher, "above").select("node", F.col("next").alias("above"))
+        )
+        found = checkpointed(found.union(arrived))
+        if climbing.isEmpty():
+            break
+    return found

@@ -38,6 +38,35 @@ def running_total(counts: DataFrame, period: str, value: str, out: str = "runnin
     )
 
 
+def group_medians(df: DataFrame, by: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """The exact median of ``value`` per group; groups without a value are left out.
+
+    Approximate percentiles, which tasks merge, give each group a narrow range around its middle.
+    Below it the values are only counted; those inside are counted per distinct value and put in
+    order. So no task sorts a whole group, however large.
+    """
+    accuracy = 10_000
+    values = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_value"))
+    around = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    ranges = values.groupBy(*by).agg(
+        F.count("*").alias("_n"), F.percentile_approx("_value", around, accuracy).alias("_around")
+    )
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"r.{c}")) for c in by]
+    placed = values.alias("v").join(ranges.alias("r"), same).select(
+        *[F.col(f"v.{c}") for c in by], "_n",
+        F.when(F.col("_value") >= F.col("_around")[0], F.col("_value")).alias("_value"), "_around",
+    ).filter(F.col("_value").isNull() | (F.col("_value") <= F.col("_around")[1]))
+    counts = placed.groupBy(*by, "_n", "_value").agg(F.count("*").alias("_rows"))
+    upto = F.sum("_rows").over(Window.partitionBy(*by).orderBy(F.asc_nulls_first("_value")))
+    middles = counts.withColumn("_upto", upto).filter(F.col("_value").isNotNull())
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+
+    def ranked(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") >= rank, F.col("_value")))
+
+    return middles.groupBy(*by).agg(((ranked(low) + ranked(high)) / 2).alias(out))
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in ``order`` (for example the newest fetch or highest revision).
 

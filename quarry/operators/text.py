@@ -42,3 +42,18 @@ def near(text: Column, a: str, b: str, max_gap: int = 5) -> Column:
 def distinct_matching_ids(df: DataFrame, id_col: str, cond: Column, out: str) -> DataFrame:
     """Distinct ids of the rows meeting ``cond``."""
     return df.filter(cond).select(F.col(id_col).alias(out)).distinct()
+
+
+def write_term_index(index: DataFrame, path: str) -> str:
+    """Writes a ``token_index`` as a Parquet table sorted by term.
+
+    Each file holds a range of terms and each of its row groups a part of that range, so a search
+    for a term or a prefix reads only the groups whose range it falls in.
+    """
+    index.repartitionByRange("term", "pos").sortWithinPartitions("term", "pos").write.parquet(path)
+    return path
+
+
+def indexed_prefix(index: DataFrame, id_col: str, prefix: str) -> DataFrame:
+    """Ids with a term that starts with ``prefix`` (lower case) and its first position, ``first_pos``."""
+    return index.filter(F.col("term").startswith(prefix)).groupBy(id_col).agg(F.min("pos").alias("first_pos"))

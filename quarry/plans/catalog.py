@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import year_start
 from quarry.operators.hierarchy import (
-    attach_counts, children_of, items_per_node, root_nodes, share_of_total,
+    attach_counts, children_of, items_per_node, root_nodes, roots_of_all, share_of_total,
 )
 from quarry.operators.relational import rank_small, running_total, top_k
 from quarry.operators.text import (
@@ -109,6 +110,26 @@ def running_set_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_total(sets_per_year(spark, tables_dir), "year", "sets_count")
 
 
+def theme_release_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets per root theme and year, sub-themes of every level included, with a running total.
+
+    Sets whose theme leads to no root and years outside 1 to 9999 are left out. Sets are counted per
+    theme and year before they meet the hierarchy, so one popular theme is a few rows by then.
+    """
+    themes = read_table(spark, tables_dir, "themes")
+    counts = read_table(spark, tables_dir, "brick_sets").filter(F.col("year").between(1, 9999)).groupBy(
+        F.col("theme_id").alias("node"), "year"
+    ).agg(F.count("*").alias("n"))
+    yearly = counts.join(roots_of_all(themes), "node").groupBy("root", "year").agg(F.sum("n").alias("num_sets"))
+    earlier = Window.partitionBy("root").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return yearly.withColumn("running_total", F.sum("num_sets").over(earlier)).join(
+        themes.select(F.col("id").alias("root"), "name"), "root"
+    ).select(
+        F.col("root").alias("theme_id"), F.col("name").alias("theme"), year_start(F.col("year")).alias("year_start"),
+        "num_sets", "running_total",
+    )
+
+
 def largest_set_page(sets: DataFrame, min_parts: int = 1130, page_size: int = 350) -> DataFrame:
     """One page of the largest sets (``rank, set_num, name, num_parts``)."""
     big = sets.filter(F.col("num_parts") >= F.lit(min_parts))
@@ -247,3 +268,15 @@ WHERE a.term = 'minidoll' AND b.term = '{other}' AND abs(a.p - b.p) - 1 <= 5
 
 MINIDOLL_NEAR_BOY_SQL = _NEAR_SQL.format(out="part_num_boy_minidoll", other="boy")
 MINIDOLL_NEAR_GIRL_SQL = _NEAR_SQL.format(out="part_num_girl_minidoll", other="girl")
+
+THEME_RELEASE_TIMELINE_SQL = """
+WITH RECURSIVE t AS (
+    SELECT id, id AS root, name FROM themes WHERE parent_id IS NULL OR parent_id = ''
+    UNION ALL
+    SELECT c.id, t.root, t.name FROM themes c JOIN t ON TRY_CAST(c.parent_id AS INTEGER) = t.id),
+y AS (SELECT root, t.name, year, count(*) AS n FROM brick_sets JOIN t ON theme_id = t.id
+      WHERE year BETWEEN 1 AND 9999 GROUP BY ALL)
+SELECT root AS theme_id, name AS theme, make_date(year, 1, 1) AS year_start, n AS num_sets,
+       CAST(sum(n) OVER (PARTITION BY root ORDER BY year) AS BIGINT) AS running_total
+FROM y
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import seeded_uniform
+from quarry.operators.components import component_sizes, connected_components
 from quarry.operators.graph import (
     degree_difference as diff_per_node, heaviest_out_edge as heaviest, max_node_id,
     out_degrees, pagerank, value_histogram,
@@ -56,6 +57,16 @@ def degree_difference_histogram(spark: SparkSession, tables_dir: str,
     return hist
 
 
+def edge_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected component of every node, named by its least node, and its number of nodes."""
+    edges = edges_of(spark, tables_dir).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    linked = connected_components(edges)
+    alone = edges.where("a = b").select(F.col("a").alias("node")).distinct().join(linked, "node", "left_anti")
+    return component_sizes(linked.union(alone.select("node", "node"))).select(
+        "node", "component", F.col("size").alias("component_size")
+    )
+
+
 def rank_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges for rank scores: both ids zero or more."""
     return non_negative(edges_of(spark, tables_dir)).select("src", "dst")

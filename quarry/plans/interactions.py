@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import degree_class, epoch_utc_date
-from quarry.operators.graph import drop_self_loops, endpoint_counts
+from quarry.operators.graph import drop_self_loops, endpoint_counts, triangles, undirected_simple
 from quarry.operators.relational import top_k
-from quarry.session import output_dir
+from quarry.session import checkpointed, output_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
@@ -99,6 +99,40 @@ def interaction_node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.select("node", "degree", degree_class(F.col("degree")).alias("degree_class"))
 
 
+def user_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbours, triangles and local clustering coefficient of every user linked with another.
+
+    Two users are linked if one ever answered the other. The coefficient is the share of a user's
+    pairs of neighbours that are linked too; NULL for a user with one neighbour.
+    """
+    links = undirected_simple(read_table(spark, tables_dir, "interactions"), "answerer", "questioner")
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return triangles(checkpointed(links)).select(
+        F.col("node").alias("user_id"), "neighbours", "triangles", F.try_divide("triangles", pairs).alias("clustering")
+    )
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each month of first activity, how many of its users are active in each later month.
+
+    A user is active in a month with a valid interaction of known time, on either side. The rows are
+    first reduced to one per user and month, so a busy user weighs no more than any other.
+    """
+    rows = valid_interactions(spark, tables_dir).filter(F.col("ts").isNotNull())
+    month = F.trunc(epoch_utc_date(F.col("ts")), "month")
+    active = rows.select(F.explode(F.array("answerer", "questioner")).alias("user"), month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user"))
+    counts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count("*").alias("active_users")
+    )
+    # One row per cohort and month: all users of a cohort are active in its first month.
+    size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "active_users", size.alias("cohort_size"), (F.col("active_users") / size).alias("retention"),
+    )
+
+
 def monthly_active_users_approx(
     spark: SparkSession, tables_dir: str, rsd: float = 0.01,
 ) -> DataFrame:
@@ -206,3 +240,26 @@ SELECT count(*) AS pairs,
          / count(*) END AS reciprocity
 FROM p
 """
+
+USER_CLUSTERING_SQL = """
+WITH e AS (SELECT DISTINCT least(answerer, questioner) AS a, greatest(answerer, questioner) AS b FROM interactions
+           WHERE answerer IS NOT NULL AND questioner IS NOT NULL AND answerer <> questioner),
+n AS (SELECT a AS u, b AS v FROM e UNION ALL SELECT b, a FROM e),
+d AS (SELECT u, count(*) AS neighbours FROM n GROUP BY u),
+t AS (SELECT x.a, x.b, y.b AS c FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b),
+c AS (SELECT u, count(*) AS triangles FROM (SELECT unnest([a, b, c]) AS u FROM t) GROUP BY u)
+SELECT u AS user_id, neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM d LEFT JOIN c USING (u)
+"""
+
+USER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT unnest([answerer, questioner]) AS u,
+                  CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month
+           FROM interactions WHERE answerer <> questioner AND ts IS NOT NULL),
+f AS (SELECT u, min(month) AS cohort FROM a GROUP BY u),
+s AS (SELECT cohort, count(*) AS size FROM f GROUP BY cohort)
+SELECT cohort AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS active_users, any_value(size) AS cohort_size, count(*) / any_value(size) AS retention
+FROM a JOIN f USING (u) JOIN s USING (cohort) GROUP BY cohort, month
+"""

@@ -6,14 +6,15 @@ inventory lines. Responses are refetched, so a set may have several; the newest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import hex_byte, seeded_uniform
 from quarry.operators.graph import average_degree, bfs_distance_stats, undirected_simple
 from quarry.operators.relational import latest_per_key, top_n_per_group
-from quarry.plans.catalog import largest_set_page
-from quarry.session import output_dir
+from quarry.operators.text import indexed_prefix, token_index, write_term_index
+from quarry.plans.catalog import PART_TOKEN_INDEX_SQL, largest_set_page
+from quarry.session import checkpointed, output_dir
 from quarry.sources.sinks import export_graph, upsert_latest, write_table
 from quarry.sources.tables import read_table
 
@@ -52,8 +53,9 @@ def inventory_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_lines(flatten_lines(read_table(spark, tables_dir, "set_inventories")))
 
 
-def latest_lines(responses: DataFrame) -> DataFrame:
-    """Lines of each set's newest response (a newest response that is empty gives none).
+def latest_lines(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Lines of each set's newest response. One that is empty gives none, or with ``keep_empty`` one
+    row without a ``line_no``.
 
     Flat lines plus one marker row per empty response are partitioned once by set; the newest
     fetch time, the removal of repeated responses and any later per-set ranking all reuse that
@@ -62,7 +64,7 @@ def latest_lines(responses: DataFrame) -> DataFrame:
     lines = flatten_lines(responses, keep_empty=True)
     newest = F.max("fetched_at").over(Window.partitionBy("set_num"))
     kept = lines.withColumn("_newest", newest).filter(
-        (F.col("fetched_at") == F.col("_newest")) & F.col("line_no").isNotNull()
+        (F.col("fetched_at") == F.col("_newest")) & (F.col("line_no").isNotNull() | F.lit(keep_empty))
     ).drop("_newest")
     return distinct_lines(kept)
 
@@ -207,6 +209,81 @@ def brick_graph_sampled_distances(spark: SparkSession, tables_dir: str,
     )
 
 
+def set_inventory_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every set of the catalogue or the inventories, its part count on both sides and how they agree.
+
+    Lines are summed per set and part before the parts are looked up, so a part that most sets
+    have is joined once per set at most.
+    """
+    lines = latest_lines(read_table(spark, tables_dir, "set_inventories"), keep_empty=True)
+    known = read_table(spark, tables_dir, "brick_parts").select("part_num").distinct().withColumn("known", F.lit(True))
+    fetched = lines.groupBy("set_num", "part_num").agg(
+        F.count("line_no").alias("lines"), F.sum("quantity").alias("quantity")
+    ).join(known, "part_num", "left").groupBy("set_num").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("inventory_parts"),
+        F.sum(F.when(F.col("known"), 0).otherwise(F.col("lines"))).alias("unknown_lines"),
+    )
+    sets = read_table(spark, tables_dir, "brick_sets").select("set_num", "num_parts", F.lit(True).alias("listed"))
+    return sets.join(fetched, "set_num", "full").select(
+        "set_num", "num_parts", "inventory_parts", "unknown_lines",
+        F.when(F.col("listed").isNull(), "not in catalogue")
+        .when(F.col("inventory_parts").isNull(), "no inventory")
+        .when(F.col("num_parts").isNull(), "no count")
+        .when(F.col("num_parts") == F.col("inventory_parts"), "match")
+        .otherwise("differs").alias("status"),
+    )
+
+
+def set_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct parts of each set's newest response (``set_num``, ``part_num``)."""
+    lines = latest_responses_lines(spark, tables_dir)
+    return lines.filter(F.col("part_num").isNotNull()).select("set_num", "part_num").distinct()
+
+
+def parts_used_together(spark: SparkSession, tables_dir: str, min_percent: int = 1) -> DataFrame:
+    """Pairs of parts that occur together in at least ``min_percent`` of the sets, with their lift.
+
+    A pair is no more frequent than its rarer part, so rare parts go first. What stays is at most
+    100 / ``min_percent`` parts for each part that a set has on average: few enough to broadcast, and a
+    bound on the pairs of any set. Pairs are counted inside each task before they are shuffled.
+    """
+    baskets = checkpointed(set_parts(spark, tables_dir))
+    n = baskets.select("set_num").distinct().count()
+
+    def frequent(count: str) -> Column:
+        return F.lit(100) * F.col(count) >= min_percent * n
+
+    usage = checkpointed(baskets.groupBy("part_num").agg(F.count("*").alias("n")).filter(frequent("n")))
+    kept = baskets.join(F.broadcast(usage.select("part_num")), "part_num").groupBy("set_num").agg(
+        F.sort_array(F.collect_list("part_num")).alias("parts")
+    )
+    pairs = kept.select("parts", F.posexplode("parts").alias("at", "part_a")).select(
+        "part_a", F.explode(F.slice("parts", F.col("at") + 2, F.size("parts"))).alias("part_b")
+    ).groupBy("part_a", "part_b").agg(F.count("*").alias("n_sets")).filter(frequent("n_sets"))
+    return pairs.join(F.broadcast(usage.toDF("part_a", "n_a")), "part_a").join(
+        F.broadcast(usage.toDF("part_b", "n_b")), "part_b"
+    ).select(
+        "part_a", "part_b", "n_sets", (F.col("n_sets") / n).alias("support"),
+        (F.col("n_sets") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )
+
+
+def part_search_usage(spark: SparkSession, tables_dir: str, prefix: str = "mini", index: str | None = None) -> DataFrame:
+    """Parts with a word that starts with ``prefix`` anywhere in the name, and how many sets use each.
+
+    The names are searched in a term index; ``index`` names one that an earlier call to
+    ``write_term_index`` wrote, else a new one is written.
+    """
+    parts = read_table(spark, tables_dir, "brick_parts").select("part_num", "name")
+    if index is None:
+        index = write_term_index(token_index(parts, "part_num", "name"), output_dir(spark, "part_terms"))
+    found = indexed_prefix(spark.read.parquet(index), "part_num", prefix)
+    uses = set_parts(spark, tables_dir).join(found.select("part_num"), "part_num", "left_semi")
+    return parts.join(found, "part_num").join(
+        uses.groupBy("part_num").agg(F.count("*").alias("n_sets")), "part_num", "left"
+    ).select("part_num", "name", "first_pos", F.coalesce("n_sets", F.lit(0)).alias("n_sets"))
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 INVENTORY_LINES_SQL = """
@@ -276,3 +353,42 @@ SELECT nodes, (SELECT count(*) FROM s) AS edges,
        CASE WHEN nodes > 0 THEN 2.0 * (SELECT count(*) FROM s) / nodes END AS average_degree
 FROM n
 """
+
+SET_INVENTORY_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (set_num) * FROM set_inventories ORDER BY set_num, fetched_at DESC),
+l AS (SELECT set_num, unnest(results) AS x FROM r),
+i AS (SELECT set_num, CAST(coalesce(sum(x.quantity), 0) AS BIGINT) AS inventory_parts,
+             count(*) FILTER (WHERE x IS NOT NULL AND p.part_num IS NULL) AS unknown_lines
+      FROM (SELECT set_num, x FROM r LEFT JOIN l USING (set_num)) LEFT JOIN brick_parts p ON p.part_num = x.part.part_num
+      GROUP BY set_num)
+SELECT set_num, num_parts, inventory_parts, unknown_lines,
+       CASE WHEN s.name IS NULL THEN 'not in catalogue' WHEN inventory_parts IS NULL THEN 'no inventory'
+            WHEN num_parts IS NULL THEN 'no count' WHEN num_parts = inventory_parts THEN 'match'
+            ELSE 'differs' END AS status
+FROM brick_sets s FULL JOIN i USING (set_num)
+"""
+
+_BASKETS_SQL = """
+l AS (SELECT DISTINCT ON (set_num) * FROM set_inventories ORDER BY set_num, fetched_at DESC),
+b AS (SELECT DISTINCT set_num, x.part.part_num AS p FROM (SELECT set_num, unnest(results) AS x FROM l)
+      WHERE x.part.part_num IS NOT NULL)
+"""
+
+PARTS_USED_TOGETHER_SQL = f"""
+WITH {_BASKETS_SQL},
+n AS (SELECT count(DISTINCT set_num) AS n FROM b),
+c AS (SELECT p, count(*) AS c FROM b GROUP BY p),
+t AS (SELECT x.p AS part_a, y.p AS part_b, count(*) AS n_sets
+      FROM b x JOIN b y ON x.set_num = y.set_num AND x.p < y.p GROUP BY ALL)
+SELECT part_a, part_b, n_sets, n_sets / n AS support, n_sets * n / (ca.c * cb.c) AS lift
+FROM t JOIN c ca ON part_a = ca.p JOIN c cb ON part_b = cb.p, n WHERE 100 * n_sets >= n
+"""
+
+PART_SEARCH_USAGE_SQL = f"""
+WITH {_BASKETS_SQL},
+i AS ({PART_TOKEN_INDEX_SQL}),
+f AS (SELECT part_num, min(pos) AS first_pos FROM i WHERE starts_with(term, 'mini') GROUP BY part_num),
+u AS (SELECT p AS part_num, count(*) AS n_sets FROM b GROUP BY p)
+SELECT part_num, name, first_pos, coalesce(n_sets, 0) AS n_sets
+FROM brick_parts JOIN f USING (part_num) LEFT JOIN u USING (part_num)
+"""

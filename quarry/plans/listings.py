@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import fingerprint_key, flag_above, flag_keywords
+from quarry.functions import fingerprint_key, flag_above, flag_keywords, plain_number
+from quarry.operators.relational import group_medians
 from quarry.sources.tables import read_table
 
 
@@ -46,6 +47,26 @@ def brand_fingerprint_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return fingerprint_clusters(read_table(spark, tables_dir, "product_listings"), "brand")
 
 
+def brand_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, median price, high prices and promotions per brand, all its spellings together.
+
+    Listings without a brand are 'Unbranded'. Only plain decimal numbers count as prices.
+    """
+    listings = read_table(spark, tables_dir, "product_listings")
+    spellings = fingerprint_clusters(listings, "brand").select("brand", "canonical")
+    rows = listings.join(spellings, "brand", "left").select(
+        F.coalesce("canonical", F.lit("Unbranded")).alias("brand"), plain_number(F.col("price")).alias("price"),
+        flag_keywords(F.col("description")).alias("has_offer"),
+    )
+    totals = rows.groupBy("brand").agg(
+        F.count("*").alias("listings"), F.count("price").alias("priced"),
+        F.count_if(F.col("price") > 100).alias("high_priced"), F.count_if(F.col("has_offer") == 1).alias("with_offer"),
+    )
+    return totals.join(group_medians(rows, ["brand"], "price", "median_price"), "brand", "left").select(
+        "brand", "listings", "priced", "median_price", "high_priced", "with_offer"
+    )
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 LISTING_CLEANING_SQL = """
@@ -73,3 +94,14 @@ SELECT brand, cluster_key,
        count(*) OVER (PARTITION BY cluster_key) AS variants, n_rows
 FROM f
 """
+
+BRAND_PRICE_REPORT_SQL = f"""
+WITH b AS ({BRAND_FINGERPRINT_CLUSTERS_SQL}),
+l AS (SELECT coalesce(canonical, 'Unbranded') AS brand, description,
+             CASE WHEN regexp_full_match(trim(price), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(price) AS DOUBLE) END AS p
+      FROM product_listings LEFT JOIN b USING (brand))
+SELECT brand, count(*) AS listings, count(p) AS priced, median(p) AS median_price,
+       count(*) FILTER (WHERE p > 100) AS high_priced,
+       count(*) FILTER (WHERE regexp_matches(lower(description), 'discount|offer|sale')) AS with_offer
+FROM l GROUP BY brand
+"""

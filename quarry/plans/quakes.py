@@ -6,7 +6,7 @@ matched case-insensitively after trimming and reported in the spelling of ``prov
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import band_of_total, log_bucket, log_value, utc_date
@@ -34,10 +34,45 @@ def quake_latest_revisions(spark: SparkSession, tables_dir: str, table: str | No
     return upsert_latest(spark, table, events, ("event_id",), "revision").select(*EVENT_COLUMNS)
 
 
+def quake_catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the catalogue showed at the start of each month: events, revised events and deaths.
+
+    A report counts from the first month start after it came in. Per event only the reports that
+    replace the current row matter, and each adds what it changes to the totals; the totals of a
+    month are the sums of all changes up to then. A lower revision that comes late changes nothing.
+    """
+    reports = read_table(spark, tables_dir, "quake_events").filter(F.col("reported_at").isNotNull())
+    as_of = F.add_months(F.trunc(utc_date(F.col("reported_at")), "month"), 1)
+    by_month = reports.groupBy("event_id", as_of.alias("as_of")).agg(
+        F.max(F.struct("revision", F.coalesce("deaths", F.lit(0)).alias("deaths"))).alias("row")
+    )
+    earlier = Window.partitionBy("event_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    changes = by_month.withColumn("before", F.max("row").over(earlier)).filter(
+        F.col("before").isNull() | (F.col("row.revision") > F.col("before.revision"))
+    )
+
+    def revised(row: str) -> Column:
+        return F.coalesce((F.col(f"{row}.revision") > 0).cast("int"), F.lit(0))
+
+    monthly = changes.groupBy("as_of").agg(
+        F.count_if(F.col("before").isNull()).alias("events"),
+        F.sum(revised("row") - revised("before")).alias("revised"),
+        F.sum(F.col("row.deaths") - F.coalesce("before.deaths", F.lit(0))).alias("deaths"),
+    )
+    # From here on there is one row per month.
+    months = by_month.agg(F.min("as_of").alias("first"), F.max("as_of").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("as_of")
+    )
+    upto = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    return months.join(monthly, "as_of", "left").select(
+        "as_of", *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in ("events", "revised", "deaths")]
+    )
+
+
 def province_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current events matched to provinces: ``event_id, province, region, year``.
 
-    The provinces table is a fixed, small dimension; it is broadcast after a size check.
+    The provinces table is fixed (52 rows), so it is broadcast.
     """
     events = current_events(read_table(spark, tables_dir, "quake_events"))
     provinces = read_table(spark, tables_dir, "provinces").select(
@@ -288,3 +323,14 @@ m AS (SELECT p.region, CAST(year(c.occurred_at) AS INTEGER) AS year, c.deaths
 SELECT region, year, count(*) AS events, CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths
 FROM m GROUP BY region, year
 """
+
+QUAKE_CATALOGUE_HISTORY_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(reported_at)) + INTERVAL 1 MONTH,
+                  date_trunc('month', max(reported_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS as_of
+           FROM quake_events),
+c AS (SELECT as_of, event_id, max(revision) AS revision, arg_max(coalesce(deaths, 0), revision) AS deaths
+      FROM m JOIN quake_events ON reported_at < as_of GROUP BY ALL)
+SELECT as_of, count(*) AS events, count(*) FILTER (WHERE revision > 0) AS revised,
+       CAST(sum(deaths) AS BIGINT) AS deaths
+FROM c GROUP BY as_of
+"""
