@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.components import connected_components
+from quarry.operators.components import connected_components
 from quarry.llm.words import Words, hashed_words, mixed, range_hashes, run_hashes, slices, text_bytes
 from quarry.session import checkpointed
 

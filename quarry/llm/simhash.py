@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.components import connected_components
+from quarry.operators.components import connected_components
 from quarry.session import checkpointed
 
 SEGMENT_BITS = 4
