@@ -15,7 +15,8 @@ from quarry.operators.relational import latest_per_key, top_n_per_group
 from quarry.operators.text import indexed_prefix, token_index, write_term_index
 from quarry.plans.catalog import PART_TOKEN_INDEX_SQL, largest_set_page
 from quarry.session import checkpointed, output_dir
-from quarry.sources.sinks import export_graph, upsert_latest, write_table
+from quarry.sources.keyed import merge_keyed, read_keyed
+from quarry.sources.sinks import export_graph, write_table
 from quarry.sources.tables import read_table
 
 LINE_COLUMNS = ["set_num", "fetched_at", "line_no", "quantity", "part_num", "part_name", "rgb"]
@@ -80,8 +81,8 @@ def latest_set_inventory(spark: SparkSession, tables_dir: str, table: str | None
     fetches leaves the table unchanged."""
     table = table or output_dir(spark, "latest_set_inventory")
     responses = read_table(spark, tables_dir, "set_inventories")
-    merged = upsert_latest(spark, table, responses, ("set_num",), "fetched_at")
-    return flatten_lines(merged)
+    merge_keyed(responses, table, ["set_num"], "fetched_at")
+    return flatten_lines(read_keyed(spark, table))
 
 
 def kept_lines(latest: DataFrame, n: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions import band_of_total, log_bucket, log_value, utc_date
 from quarry.operators.relational import latest_per_key, rank_small
 from quarry.session import output_dir
-from quarry.sources.sinks import upsert_latest
+from quarry.sources.keyed import merge_keyed, read_keyed
 from quarry.sources.tables import read_table
 
 YEARS = (2010, 2011, 2012, 2013, 2014, 2015)
@@ -31,7 +31,8 @@ def quake_latest_revisions(spark: SparkSession, tables_dir: str, table: str | No
     the current row, an older or repeated one changes nothing."""
     table = table or output_dir(spark, "quake_latest_revisions")
     events = read_table(spark, tables_dir, "quake_events")
-    return upsert_latest(spark, table, events, ("event_id",), "revision").select(*EVENT_COLUMNS)
+    merge_keyed(events, table, ["event_id"], "revision")
+    return read_keyed(spark, table).select(*EVENT_COLUMNS)
 
 
 def quake_catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ On a cluster the shared folder is the one named by ``spark.checkpoint.dir``. A s
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Tables for the steps of one job, deleted when the block ends.
+
+    ``with scratch_tables(spark) as keep`` gives a function that writes a DataFrame to the shared folder and
+    returns what it wrote, cut off from its lineage. What leaves the block must not depend on it.
+    """
+    made = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        made.append(output_dir(spark, "step"))
+        df.write.parquet(made[-1])
+        return spark.read.schema(df.schema).parquet(made[-1])
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            discard(spark, path)

@@ -1,8 +1,8 @@
-"""Table sinks: Parquet tables, delimited text, and keyed snapshot tables for upserts."""
+"""Table sinks: Parquet tables, delimited text and graphs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,15 +15,40 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return path
 
 
+def _codes(sep: str) -> list[tuple[str, str]]:
+    """Characters that would end a field or a row, and what stands for them after a backslash."""
+    return [("\n", "n"), ("\r", "r"), (sep, "t")]
+
+
+def escaped(text: Column, sep: str = "\t") -> Column:
+    """``text`` on one line and without ``sep``: line ends become ``\\n`` and ``\\r``, ``sep``
+    becomes ``\\t`` and a backslash is doubled."""
+    text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for character, code in _codes(sep):
+        text = F.replace(text, F.lit(character), F.lit(f"\\{code}"))
+    return text
+
+
+def unescaped(text: Column, sep: str = "\t") -> Column:
+    """The text that ``escaped`` was given."""
+    def plain(part: Column) -> Column:
+        for character, code in _codes(sep):
+            part = F.replace(part, F.lit(f"\\{code}"), F.lit(character))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), plain), "\\")
+
+
 def write_delimited(
     df: DataFrame, path: str, sep: str = "\t", header: bool = False, single_file: bool = False,
 ) -> str:
-    """Write ``df`` as delimited text without quoting.
+    """Write ``df`` as delimited text without quoting; texts are ``escaped``, so every row is one line.
 
     ``single_file`` merges the output into one part file; use it for small results only (top-k
     reports), since it funnels every row through one task.
     """
-    out = df.coalesce(1) if single_file else df
+    texts = {name: escaped(F.col(name), sep) for name, kind in df.dtypes if kind == "string"}
+    out = df.withColumns(texts).coalesce(1) if single_file else df.withColumns(texts)
     (
         out.write.mode("overwrite")
         .option("sep", sep)
@@ -39,58 +64,6 @@ def write_delimited(
     return path
 
 
-def _snapshots(spark: SparkSession, path: str, unfinished: bool = False) -> list[int]:
-    """Numbers of the complete snapshots of a keyed table, or also of those a failure cut off."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and (
-            unfinished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        ):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot of a keyed table, or None when it has none yet."""
-    snaps = _snapshots(spark, path)
-    if not snaps:
-        return None
-    return spark.read.parquet(f"{path}/snapshot={snaps[-1]}")
-
-
-def upsert_latest(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    key: tuple[str, ...],
-    version: str,
-) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path``: per key the row with the greatest
-    ``version`` wins, so older or repeated rows never replace newer ones.
-
-    Each merge writes a new snapshot next to the old one and readers take the newest complete
-    snapshot, so a failed merge leaves the previous state readable and a repeated merge of the
-    same input yields the same table.
-    """
-    current = read_latest_snapshot(spark, path)
-    merged = updates if current is None else current.unionByName(updates)
-    w = Window.partitionBy(*key).orderBy(F.col(version).desc())
-    latest = (
-        merged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    )
-    snaps = _snapshots(spark, path, unfinished=True)
-    nxt = (snaps[-1] + 1) if snaps else 0
-    target = f"{path}/snapshot={nxt}"
-    latest.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 def bucketed_table(df: DataFrame, path: str, key: str, buckets: int, name: str) -> DataFrame:
     """Write ``df`` to ``path`` hash-bucketed by ``key`` and read it back as the table ``name``.
 

@@ -55,7 +55,7 @@ def read_csv_typed(
     """Delimited text into a declared schema; ``null_value`` cells become NULL.
 
     Quoting is switched off for tab-separated input, where a stray quote would otherwise swallow
-    the following fields.
+    the following fields. Texts that were written with escapes are read by ``sinks.unescaped``.
     """
     reader = spark.read.schema(schema).option("header", header).option("nullValue", null_value)
     if sep == "\t":

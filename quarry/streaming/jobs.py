@@ -1,10 +1,9 @@
 """Streaming versions of the degree, monthly, rating and quake-event jobs.
 
 Every job reads Parquet files as a stream, keeps its running state in Spark's state store
-under ``<state>/checkpoint``, and hands each micro-batch to ``foreachBatch``, which writes the
-batch's updated rows to ``<state>/sink/batch_id=<n>``. Writing a batch replaces exactly that
-folder, so a batch replayed after a failure overwrites its own earlier attempt: nothing is lost
-or counted twice. The current table is the newest row of every key across the batch folders.
+under ``<state>/checkpoint``, and merges each micro-batch into the keyed table ``<state>/table``, which
+holds the current row of every key. Batches have rising numbers, and a row gives way only to one of a
+later batch, so a batch replayed after a failure changes nothing: nothing is lost or counted twice.
 
 A run processes every file not yet recorded in the checkpoint and stops (``availableNow``); a
 later run with the same state folder picks up only files that arrived since.
@@ -12,16 +11,14 @@ later run with the same state folder picks up only files that arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import epoch_utc_date
 from quarry.operators.graph import degree_difference, value_histogram
-from quarry.operators.relational import latest_per_key
 from quarry.plans.reviews import category_rating_sums
 from quarry.sources.edges import parse_edges
+from quarry.sources.keyed import merge_keyed, read_keyed
 from quarry.sources.tables import SCHEMAS
 
 
@@ -37,39 +34,32 @@ def read_stream(spark: SparkSession, folder: str, table: str, pattern: str | Non
     return reader.parquet(folder)
 
 
-def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+def run_to_end(stream: DataFrame, state: str, key: list[str], version: str | None = None, mode: str = "update") -> DataFrame:
+    """Processes everything available and returns the table of current rows.
 
-    return write
+    Per ``key`` the row with the greatest ``version`` is current; without one, that of the last batch.
+    """
+    table = f"{state}/table"
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_keyed(batch.withColumn("batch_id", F.lit(batch_id)), table, key, version or "batch_id")
 
-def run_to_end(stream: DataFrame, state: str, mode: str = "update", name: str | None = None) -> None:
-    """Process everything available, writing each micro-batch to ``<state>/sink``."""
-    writer = (
+    (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{state}/checkpoint")
-        .foreachBatch(_batch_writer(f"{state}/sink"))
+        .foreachBatch(merge)
         .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    if name:
-        writer = writer.queryName(name)
-    writer.start().awaitTermination()
-
-
-def current_rows(spark: SparkSession, state: str, key: list[str], order: list | None = None) -> DataFrame:
-    """The newest row of every key over all batches written so far (``batch_id`` dropped)."""
-    rows = spark.read.parquet(f"{state}/sink")
-    order = order or []
-    return latest_per_key(rows, key, [*order, F.desc("batch_id")]).drop("batch_id")
+    return read_keyed(stream.sparkSession, table).drop("batch_id")
 
 
 def degree_difference_stream(spark: SparkSession, folder: str, state: str, pattern: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Per-node out-minus-in degree kept in the state store; returns the diff histogram."""
     edges = parse_edges(read_stream(spark, folder, "edge_lines", pattern, files_per_batch))
-    run_to_end(degree_difference(edges), state)
-    nodes = current_rows(spark, state, ["node"])
+    nodes = run_to_end(degree_difference(edges), state, ["node"])
     return value_histogram(nodes, "diff", "nodes").select(
         F.col("diff").cast("bigint"), F.col("nodes").cast("bigint")
     )
@@ -86,8 +76,7 @@ def monthly_interactions_stream(spark: SparkSession, folder: str, state: str, pa
     counts = rows.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
         F.count("*").alias("interactions")
     )
-    run_to_end(counts, state)
-    return current_rows(spark, state, ["year", "month"]).select(
+    return run_to_end(counts, state, ["year", "month"]).select(
         "year", "month", F.col("interactions").cast("bigint")
     )
 
@@ -96,8 +85,7 @@ def category_ratings_stream(spark: SparkSession, folder: str, state: str, patter
                             files_per_batch: int | None = None) -> DataFrame:
     """Qualified reviews, rated reviews and mean rating per category, kept as running sums."""
     sums = category_rating_sums(read_stream(spark, folder, "reviews", pattern, files_per_batch))
-    run_to_end(sums, state)
-    return current_rows(spark, state, ["product_category"]).select(
+    return run_to_end(sums, state, ["product_category"]).select(
         "product_category", F.col("reviews").cast("bigint"), F.col("rated").cast("bigint"),
         F.try_divide(F.col("rating_sum"), F.col("rated")).alias("star_rating"),
     )
@@ -105,19 +93,7 @@ def category_ratings_stream(spark: SparkSession, folder: str, state: str, patter
 
 def quake_upsert_stream(spark: SparkSession, folder: str, state: str, pattern: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Current row per event from a stream of reports: each batch contributes its highest
-    revision per event and the table keeps the highest revision seen, whenever it arrived."""
+    """Current row per event from a stream of reports: the table keeps the highest revision seen,
+    whenever it arrived."""
     events = read_stream(spark, folder, "quake_events", pattern, files_per_batch)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, ["event_id"], [F.desc("revision")])
-        newest.write.mode("overwrite").parquet(f"{state}/sink/batch_id={batch_id}")
-
-    (
-        events.writeStream.option("checkpointLocation", f"{state}/checkpoint")
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return current_rows(spark, state, ["event_id"], [F.desc("revision")])
+    return run_to_end(events, state, ["event_id"], "revision", mode="append")

@@ -80,14 +80,34 @@ def test_text_output_keeps_spaces_and_empty_strings(spark, scratch_dir):
     )
 
 
-def test_merge_goes_on_after_an_unfinished_snapshot(spark, scratch_dir):
-    from quarry.sources.sinks import upsert_latest
+def test_text_output_survives_tabs_and_line_ends(spark, scratch_dir):
+    from quarry.sources.sinks import unescaped, write_delimited
+
+    # Made up to hold every character that ends a field or a row, and what stands for them.
+    rows = [(i, text) for i, text in enumerate(["a\tb", "c\nd\r\n", "\\t is no tab", "\\\\n", "\\", "\\\t\\", "plain"])]
+    write_delimited(spark.createDataFrame(rows, "n int, name string"), f"{scratch_dir}/tsv")
+    back = read_csv_typed(spark, f"{scratch_dir}/tsv", "n int, name string", sep="\t", null_value="")
+    assert sorted(map(tuple, back.select("n", unescaped(F.col("name"))).collect())) == rows
+
+
+def test_merge_rewrites_only_what_changes(spark, scratch_dir):
+    from quarry.sources.keyed import merge_keyed, read_keyed
+
+    def files() -> set:
+        return {(at, name) for at, _, names in os.walk(table) for name in names if name.endswith(".parquet")}
+
+    def merge(rows: list) -> list:
+        return merge_keyed(spark.createDataFrame(rows, "v int, k long, x string"), table, ["k"], "v", 16)
 
     table = f"{scratch_dir}/table"
-    upsert_latest(spark, table, spark.createDataFrame([(1, 1)], "k int, v int"), ("k",), "v")
-    os.makedirs(f"{table}/snapshot=1")
-    merged = upsert_latest(spark, table, spark.createDataFrame([(1, 2), (2, 1)], "k int, v int"), ("k",), "v")
-    assert sorted(map(tuple, merged.collect())) == [(1, 2), (2, 1)]
+    assert merge([(0, i, "first") for i in range(300)] + [(1, None, "unnamed"), (None, 3, "no version")]) == list(range(16))
+    before = files()
+    assert merge([(0, 5, "same version"), (-1, 6, "late"), (1, None, "again")]) == [] and files() == before
+    changed = merge([(2, 3, "new"), (1, 3, "old"), (0, 900, "added")])
+    assert 1 <= len(changed) <= 2 and len(files() - before) == len(before - files()) == len(changed)
+    rows = {r["k"]: (r["v"], r["x"]) for r in read_keyed(spark, table).collect()}
+    assert len(rows) == 302 == read_keyed(spark, table).count()
+    assert rows[3] == (2, "new") and rows[900] == (0, "added") and rows[5] == (0, "first") and rows[None] == (1, "unnamed")
 
 
 def test_numbers_with_control_characters_are_not_read(spark):

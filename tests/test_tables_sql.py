@@ -69,14 +69,14 @@ def test_quake_upsert_ignores_older_revision(spark, scratch_dir):
         ["event_id bigint", "revision int", "occurred_at timestamp", "reported_at timestamp",
          "province string", "region string", "magnitude double", "deaths int"]
     )
-    from quarry.sources.sinks import upsert_latest
+    from quarry.sources.keyed import merge_keyed, read_keyed
 
     newer = spark.createDataFrame(
         [(1, 1, None, None, "A", "Coast", 6.1, 3)], cols)
     older = spark.createDataFrame(
         [(1, 0, None, None, "A", "Coast", 5.0, 0), (2, 0, None, None, "B", "Coast", 4.0, None)], cols)
     table = os.path.join(scratch_dir, "events")
-    upsert_latest(spark, table, newer, ("event_id",), "revision")
-    merged = upsert_latest(spark, table, older, ("event_id",), "revision")
-    got = sorted((r.event_id, r.revision, r.magnitude) for r in merged.collect())
+    merge_keyed(newer, table, ["event_id"], "revision")
+    merge_keyed(older, table, ["event_id"], "revision")
+    got = sorted((r.event_id, r.revision, r.magnitude) for r in read_keyed(spark, table).collect())
     assert got == [(1, 1, 6.1), (2, 0, 4.0)]
