@@ -8,16 +8,18 @@ covariance matrix for principal components, and fitted coefficients.
 from __future__ import annotations
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import discard, output_dir
+
 
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rows with every feature present."""
@@ -200,8 +202,71 @@ def fit_forest(train: DataFrame, label: str, num_trees: int = 10, max_depth: int
     return forest.fit(train)
 
 
-def timed(fn, *args, **kwargs):
-    """(result, seconds) of one call."""
-    t0 = time.perf_counter()
-    res = fn(*args, **kwargs)
-    return res, time.perf_counter() - t0
+class ForestNodes(NamedTuple):
+    """All trees of a fitted forest in arrays; a leaf is its own child on both sides."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    share: np.ndarray  # of label 1 among the training rows of the node
+
+
+def forest_nodes(spark: SparkSession, model) -> ForestNodes:
+    """The nodes of a two-class forest over numbers, read from its saved form.
+
+    The model as a whole is in the memory of the driver already, and so can its nodes be.
+    """
+    path = output_dir(spark, "forest")
+    model.write().save(path)
+    split = F.col("nodeData.split")
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"), F.greatest(split["featureIndex"], F.lit(0)).alias("feature"),
+        F.coalesce(F.try_element_at(split["leftCategoriesOrThreshold"], F.lit(1)), F.lit(0.0)).alias("threshold"),
+        (F.col("nodeData.impurityStats")[1] / (F.col("nodeData.impurityStats")[0] + F.col("nodeData.impurityStats")[1])).alias("share"),
+    ).toPandas().sort_values(["treeID", "id"])
+    discard(spark, path)
+    roots = np.flatnonzero(nodes["id"] == 0)
+    first, own = roots[nodes["treeID"]], np.arange(len(nodes))
+    left, right = (np.where(nodes[side] < 0, own, first + nodes[side]) for side in ("left", "right"))
+    return ForestNodes(roots, *(nodes[c].to_numpy() for c in ("feature", "threshold")), left, right, nodes["share"].to_numpy())
+
+
+def smaller_forest_predictions(
+    features: np.ndarray, nodes: ForestNodes, trees: Sequence[int], depths: Sequence[int],
+) -> dict[tuple[int, int], np.ndarray]:
+    """Labels by forests of the first trees only, cut at a depth, for each number of trees and depth.
+
+    A tree that stops at a depth predicts from the training rows of the node it has reached. Trees
+    vote with the share of label 1 there, as the whole forest does.
+    """
+    at = np.broadcast_to(nodes.roots, (len(features), len(nodes.roots)))
+    rows, found = np.arange(len(features))[:, None], {}
+    for depth in range(max(depths) + 1):
+        if depth in depths:
+            votes = np.cumsum(nodes.share[at], axis=1)
+            found |= {(n, depth): (2 * votes[:, n - 1] > n).astype(int) for n in trees}
+        below = features[rows, nodes.feature[at]] <= nodes.threshold[at]
+        at = np.where(below, nodes.left[at], nodes.right[at])
+    return found
+
+
+def smaller_forest_hits(
+    rows: DataFrame, features: Sequence[str], label: str, nodes: ForestNodes, trees: Sequence[int], depths: Sequence[int],
+) -> DataFrame:
+    """Correct predictions of each smaller forest (``num_trees``, ``max_depth``, ``hits``, ``rows``)."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):  # bounds rows times trees
+                part = batch.iloc[first : first + 500]
+                found = smaller_forest_predictions(part[list(features)].to_numpy(float), nodes, trees, depths)
+                yield pd.DataFrame(
+                    [(n, depth, int((y == part[label]).sum()), len(part)) for (n, depth), y in found.items()],
+                    columns=["num_trees", "max_depth", "hits", "rows"],
+                )
+
+    return rows.select(*features, label).mapInPandas(
+        count, "num_trees int, max_depth int, hits bigint, rows bigint"
+    ).groupBy("num_trees", "max_depth").agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows"))

@@ -8,16 +8,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import hash_uniform, seeded_uniform
 from quarry.operators.models import (
-    accuracy, complete_rows, fit_forest, fit_linear_svm, fold_least_squares, fourier_features,
-    least_squares, linear_prediction, principal_components, regression_metrics, standardize,
-    with_vector,
+    accuracy, complete_rows, fit_forest, fit_linear_svm, fold_least_squares, forest_nodes, fourier_features,
+    least_squares, linear_prediction, principal_components, regression_metrics, smaller_forest_hits,
+    standardize, with_vector,
 )
 from quarry.operators.relational import dense_index
 from quarry.operators.trees import (
@@ -30,6 +28,7 @@ from quarry.sources.tables import read_table
 FEATURES = [f"f{i}" for i in range(8)]
 SCALED = [f"z{i}" for i in range(8)]
 LABEL = "y"
+FITS_AT_ONCE = 4
 
 
 def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,24 +266,31 @@ def stratified_folds(rows: DataFrame, folds: int = 10, seed: int = 100) -> DataF
 
 def forest_grid_search(spark: SparkSession, tables_dir: str, trees=(10, 100, 1000),
                        depths=(4, 10, 30), folds: int = 10) -> DataFrame:
-    """Ten-fold cross-validated accuracy of forests over a grid of sizes and depths."""
+    """Ten-fold cross-validated accuracy of forests over a grid of sizes and depths.
+
+    One forest of the largest size and depth is grown per fold. Trees are grown independently and from the
+    top, so its first trees, cut at a depth, are what a smaller forest would be; all candidates are
+    scored on it.
+    """
     train = _forest_inputs(spark, tables_dir).filter(F.col("split") == "train")
-    train = stratified_folds(train, folds).select("features", "label", "fold").persist()
-    from pyspark.ml.classification import RandomForestClassifier
-
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label",
-                                featureSubsetStrategy="sqrt", seed=100, cacheNodeIds=True,
-                                maxMemoryInMB=1024)
-    grid = ParamGridBuilder().addGrid(rf.numTrees, list(trees)).addGrid(rf.maxDepth, list(depths)).build()
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=folds,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=8)
-    model = cv.fit(train)
-    results = [(int(pm[rf.numTrees]), int(pm[rf.maxDepth]), float(m))
-               for pm, m in zip(grid, model.avgMetrics)]
-    ordered = sorted(results, key=lambda r: -r[2])
-    rows = [(t, d, m, 1 + sum(1 for o in ordered if o[2] > m)) for t, d, m in results]
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_accuracy double, rank int")
+    rows = stratified_folds(train, folds).persist()
+
+    def run(fold: int) -> list:
+        model = fit_forest(rows.filter(F.col("fold") != fold), "label", max(trees), max(depths))
+        held_out = rows.filter(F.col("fold") == fold)
+        return smaller_forest_hits(held_out, FEATURES, LABEL, forest_nodes(spark, model), trees, depths).collect()
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        found = [row for results in pool.map(run, range(folds)) for row in results]
+    rows.unpersist()
+    scores = {
+        (n, depth): float(np.mean([r["hits"] / r["rows"] for r in found if (r["num_trees"], r["max_depth"]) == (n, depth)]))
+        for n in trees for depth in depths
+    }
+    return spark.createDataFrame(
+        [(n, depth, score, 1 + sum(other > score for other in scores.values())) for (n, depth), score in scores.items()],
+        "num_trees int, max_depth int, mean_accuracy double, rank int",
+    )
 
 
 SVM_GAMMA = 1.0 / 8

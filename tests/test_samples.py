@@ -221,6 +221,20 @@ def test_tree_predictions_follow_its_nodes(spark, data_root):
     assert {r.sample_id: (r.prediction, r.y) for r in rows if r.prediction is not None} == expected
 
 
+def test_first_trees_cut_at_a_depth_are_a_smaller_forest(spark, data_root):
+    from quarry.operators import models
+
+    rows = q._forest_inputs(spark, os.path.join(data_root, "sf0.01")).persist()
+    model = models.fit_forest(rows, "label", 7, 5)
+    nodes = models.forest_nodes(spark, model)
+    scored = model.transform(rows).toPandas()
+    found = models.smaller_forest_predictions(scored[q.FEATURES].to_numpy(float), nodes, (1, 7), (0, 2, 5))
+    assert (found[7, 5] == scored["prediction"]).all()
+    first = np.array([model.trees[0].predict(v) for v in scored["features"][:50]])
+    assert (found[1, 5][:50] == first).all()
+    assert len(set(found[7, 0])) == 1 and (found[7, 2] != found[7, 5]).any()
+
+
 def test_grid_searches_rank_their_candidates(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "sf0.01")
     ids, _, y = _load(tables)
