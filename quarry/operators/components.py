@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpointed
+from quarry.session import checkpointed, scratch_tables
 
 # Components with more nodes than this have their size sent to all tasks instead of being shuffled.
 LARGE_COMPONENT = 1_000_000
@@ -19,21 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, and the number of steps grows with the logarithm of the number of nodes. An empty table
     gives an empty table.
     """
-    edges = checkpointed(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = _to_least(both).where("a > b").distinct()
-        edges = checkpointed(_to_least(edges).where("a > b").distinct())
-        # The edges are stars when no step changes them; a sum over hashes tells.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        before = now
+    spark, before = edges.sparkSession, None
+    with scratch_tables(spark) as keep:
+        edges = keep(
+            edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        )
+        while True:
+            both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            edges = _to_least(both).where("a > b").distinct()
+            edges = keep(_to_least(edges).where("a > b").distinct())
+            # The edges are stars when no step changes them; a sum over hashes tells.
+            now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+            if now == before:
+                return checkpointed(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                    edges.select("b", "b").distinct()
+                ))
+            before = now
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
