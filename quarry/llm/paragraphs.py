@@ -10,7 +10,7 @@ paragraphs that overlap are reported as one passage.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,16 @@ from pyspark.sql import types as T
 
 from quarry.operators.components import connected_components
 from quarry.llm.words import Words, hashed_words, mixed, range_hashes, run_hashes, slices, text_bytes
-from quarry.session import checkpointed
+from quarry.session import output_dir, scratch_tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
 LEAST_WORDS = 50
-BAND_ROWS = 4
+BAND_ROWS = 3
 BROADCAST_ROWS = 1_000_000  # paragraphs whose hashes are sent to the executors, at most
 
+Keep = Callable[[DataFrame], DataFrame]  # writes a step of the job and returns what it wrote
+
 PARAGRAPHS = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()),
     T.StructField("end", T.LongType()),
@@ -143,10 +145,27 @@ def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFr
     ).select("a", "b")
 
 
-def similar_paragraphs(distinct: DataFrame, wording: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(node, component) for paragraphs (hash, bands) that are linked by similarity.
+def colliding_paragraphs(bands: DataFrame, keep: Keep) -> DataFrame:
+    """(hash, band, size) for each band value that different paragraphs of ``bands`` (hash, bands) share.
+
+    Most band values occur in one paragraph only. They are told from the others by two bytes of the
+    hashes, other ones for each band, so that little is shuffled; what is left is compared in full.
+    """
+    entries = bands.select("hash", F.posexplode("bands").alias("nth", "band"))
+    tag = F.shiftright(F.xxhash64("hash", "nth"), 48)
+    several = keep(
+        entries.groupBy("band").agg(F.min(tag).alias("least"), F.max(tag).alias("most")).where("least < most").select("band")
+    )
+    if several.count() <= BROADCAST_ROWS:
+        several = F.broadcast(several)
+    shared = keep(entries.join(several, "band").select("hash", "band").distinct())
+    return keep(shared.join(shared.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band"))
+
 
-    ``wording`` has their (hash, shingles); rows may repeat, and only those that collide are kept.
+def similar_paragraphs(shared: DataFrame, shingles: DataFrame, keep: Keep, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, component) for paragraphs that are linked by similarity.
+
+    ``shared`` has the (hash, band, size) of those that collide and ``shingles`` their (hash, shingles).
 
     Of the paragraphs that share a band value, one is first compared with all others: that which
     collides with most. A paragraph that does not come into its component may still be linked to
@@ -154,27 +173,17 @@ def similar_paragraphs(distinct: DataFrame, wording: DataFrame, similarity: floa
     Those that can be are compared with a second one, and then with all that are still in other
     components. So no link is missed, and in a large group of near copies few pairs are compared.
     """
-    entries = distinct.select("hash", F.explode("bands").alias("band"))
-    sizes = entries.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = checkpointed(entries.join(sizes, "band"))
-    weights = shared.groupBy("hash").agg(F.sum("size").alias("weight"))
-    weights = checkpointed(weights)
-    colliding = weights.select("hash")
-    if weights.count() <= BROADCAST_ROWS:
-        colliding = F.broadcast(colliding)
-    shingles = checkpointed(wording.join(colliding, "hash", "left_semi").dropDuplicates(["hash"]).select(
-        "hash", F.array_distinct("shingles").alias("shingles")
-    ))
+    weights = keep(shared.groupBy("hash").agg(F.sum("size").alias("weight")))
     leaders = shared.join(weights, "hash").groupBy("band").agg(F.max(F.struct("weight", "hash"))["hash"].alias("leader"))
-    members = checkpointed(shared.select("band", "hash").join(leaders, "band"))
+    members = keep(shared.select("band", "hash").join(leaders, "band"))
     stars = members.where("hash <> leader").select(F.col("leader").alias("a"), F.col("hash").alias("b")).distinct()
-    links = checkpointed(_similar(stars, shingles, similarity))
-    joined = checkpointed(connected_components(links))
+    links = keep(_similar(stars, shingles, similarity))
+    joined = connected_components(links)
 
     def component(of: str) -> DataFrame:
         return joined.select(F.col("node").alias(of), F.col("component").alias(f"{of}_component"))
 
-    located = checkpointed(
+    located = keep(
         members.where("hash <> leader").join(component("hash"), "hash", "left")
         .join(component("leader"), "leader", "left").select(
             "band", "hash", F.coalesce("hash_component", "hash").alias("own"),
@@ -189,7 +198,7 @@ def similar_paragraphs(distinct: DataFrame, wording: DataFrame, similarity: floa
     counts = terms.join(common, "shingle").groupBy("hash").agg(F.first("size").alias("size"), F.count("*").alias("common"))
     # Sets of sizes m and n with similarity s have s / (1 + s) * (m + n) elements in common.
     share = similarity / (1 + similarity) - 1e-9
-    able = checkpointed(unsettled.join(counts.where(F.col("common") >= share * (1 + similarity) * F.col("size")), "hash"))
+    able = keep(unsettled.join(counts.where(F.col("common") >= share * (1 + similarity) * F.col("size")), "hash"))
     # The paragraph with the least wording of its own is the likeliest source of the others.
     sources = able.groupBy("band").agg(
         F.max(F.struct(F.col("common") / F.col("size"), "hash", "own")).alias("source")
@@ -197,9 +206,9 @@ def similar_paragraphs(distinct: DataFrame, wording: DataFrame, similarity: floa
     stars = able.join(sources, "band").where("own <> source.own").select(
         F.col("source.hash").alias("a"), F.col("hash").alias("b")
     ).distinct()
-    links = checkpointed(links.union(_similar(stars, shingles, similarity)))
-    joined = checkpointed(connected_components(links))
-    able = checkpointed(able.drop("own", "main").join(component("hash"), "hash", "left").withColumn(
+    links = keep(links.union(_similar(stars, shingles, similarity)))
+    joined = connected_components(links)
+    able = keep(able.drop("own", "main").join(component("hash"), "hash", "left").withColumn(
         "own", F.coalesce("hash_component", "hash")
     ).drop("hash_component"))
     sizes = able.groupBy("band", "own").count().groupBy("band").agg(F.max(F.struct("count", "own"))["own"].alias("main"))
@@ -235,24 +244,42 @@ def repeated_paragraphs(
     def paragraphs(bands: int) -> Column:
         return F.inline(_paragraphs(F.col("text"), least_words, bands, similarity))
 
-    # Repeated rows are told apart by a number.
-    found = checkpointed(documents.select(
-        "doc_id", F.monotonically_increasing_id().alias("_row"), "text"
-    ).select("doc_id", "_row", paragraphs(bands_for(similarity))).drop("shingles"))
-    linked = similar_paragraphs(
-        found.select("hash", "bands").dropDuplicates(["hash"]),
-        documents.select(paragraphs(0)).select("hash", "shingles"), similarity,
-    )
-    places = checkpointed(found.drop("bands").join(linked, F.col("hash") == F.col("node"), "left").select(
+    spark, result = documents.sparkSession, output_dir(documents.sparkSession, "repeated-passages")
+    with scratch_tables(spark) as keep:
+        with scratch_tables(spark) as briefly:
+            # Repeated rows are told apart by a number.
+            found = briefly(documents.select(
+                "doc_id", F.monotonically_increasing_id().alias("_row"), "text"
+            ).select("doc_id", "_row", paragraphs(bands_for(similarity))).drop("shingles"))
+            shared = colliding_paragraphs(found.select("hash", "bands"), keep)
+            places = keep(found.drop("bands"))
+        # Of equal paragraphs, one is read again for its shingles, or all those in rows of the same id.
+        colliding = places.join(shared.select("hash").distinct(), "hash", "left_semi")
+        chosen = keep(colliding.groupBy("hash").agg(F.min(F.struct(F.xxhash64("doc_id").alias("_id"), "word")).alias("_at")).select("hash", "_at.*"))
+        if chosen.count() <= BROADCAST_ROWS:
+            chosen = F.broadcast(chosen)
+        shingles = keep(documents.select(F.xxhash64("doc_id").alias("_id"), paragraphs(0)).join(
+            chosen, ["hash", "_id", "word"]
+        ).select("hash", F.array_distinct("shingles").alias("shingles")).dropDuplicates(["hash"]))
+        linked = similar_paragraphs(shared, shingles, keep, similarity)
+        _passages(places, linked, keep).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def _passages(places: DataFrame, linked: DataFrame, keep: Keep) -> DataFrame:
+    """The rows of ``repeated_paragraphs`` for paragraphs at ``places`` with the links between them."""
+    places = keep(places.join(linked, F.col("hash") == F.col("node"), "left").select(
         "doc_id", "_row", "start", "end", "word", "n_words", F.coalesce("component", "hash").alias("passage")
     ))
+    repeated = places.groupBy("passage").count().where("count > 1").select("passage")
+    places = keep(places.join(repeated, "passage"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "word", "n_words", "start", "end")
-    groups = places.groupBy("passage").agg(F.count("*").alias("_n"), F.min(order).alias("_first")).where("_n > 1")
+    groups = places.groupBy("passage").agg(F.min(order).alias("_first"))
     # What overlaps with the kept paragraph is no copy of it.
-    copies = checkpointed(places.join(groups, "passage").where(
+    copies = keep(places.join(groups, "passage").where(
         (F.col("_row") != F.col("_first._row")) | (F.col("word") >= F.col("_first.word") + F.col("_first.n_words"))
-    ).drop("_n"))
-    kept = checkpointed(_merged(
+    ))
+    kept = keep(_merged(
         copies.dropDuplicates(["passage"]).select("passage", "_first.*"), "_row"
     ).withColumn("passage_id", F.col("_run.passage")))
     removed = _merged(copies.drop("_first").join(kept.select("passage", "passage_id"), "passage"), "_row", "passage_id")
