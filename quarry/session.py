@@ -60,22 +60,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Makes Spark delete the shuffle files of a query when it ends, not when the driver collects garbage.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Tables for the steps of one job, deleted when the block ends.
+    """Tables for the steps of one job, deleted when the block ends, as are each step's shuffle files.
 
     ``with scratch_tables(spark) as keep`` gives a function that writes a DataFrame to the shared folder and
     returns what it wrote, cut off from its lineage. What leaves the block must not depend on it.
     """
-    made = []
+    made, before = [], spark.conf.get(_SHUFFLE_CLEANUP, "false")
 
     def keep(df: DataFrame) -> DataFrame:
         made.append(output_dir(spark, "step"))
         df.write.parquet(made[-1])
         return spark.read.schema(df.schema).parquet(made[-1])
 
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield keep
     finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
         for path in made:
             discard(spark, path)
