@@ -26,6 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # White space with the word after it. No token of the vocabulary spans the end of such a chunk.
 # Python counts four control characters as white space that the vocabulary's pattern does not.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+END_OF_TEXT = "<|endoftext|>"  # a token of its own, after all others, that no merge makes
 PIECES = T.ArrayType(T.StructType([
     T.StructField("piece", T.IntegerType()),
     T.StructField("start", T.LongType()),
@@ -69,16 +70,16 @@ def token_pieces(text: Column, ranks: dict[bytes, int], capacity: int, end_id: i
 
     Every piece but the first has ``capacity`` tokens; the first has the rest. A piece has its
     number, its start in the document's tokens, its length and its ids as little-endian 32-bit
-    numbers. NULL and empty texts have the end token alone.
+    numbers. NULL and empty texts have the end token alone. ``END_OF_TEXT`` inside a text is one token.
     """
-    end = array("I", [end_id]).tobytes()
+    end, marker = (array("I", [token]).tobytes() for token in (end_id, len(ranks)))
 
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = ChunkTokens(ranks)
         for texts in batches:
             rows = []
             for text in texts:
-                ids = tokens.text(text.as_py() or "") + end
+                ids = marker.join(map(tokens.text, (text.as_py() or "").split(END_OF_TEXT))) + end
                 n = len(ids) // 4
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
                 rows.append([
