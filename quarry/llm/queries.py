@@ -44,7 +44,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = quality.ordered(quality.with_measures(sample), quality.standard_rules())
     measured = quality.with_measures(documents)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rejected = F.when(~F.col("base_failed"), quality.first_rejection(rules))
+    # The measured order decides quickly; the name follows the fixed one, so that it never depends on the sample.
+    named = F.when(quality.first_rejection(rules).isNotNull(), quality.first_rejection(quality.standard_rules()))
+    rejected = F.when(~F.col("base_failed"), named)
     return measured.withColumn("base_failed", failed).withColumn("rejected_by", rejected).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by",
