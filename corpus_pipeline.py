@@ -8,6 +8,7 @@ between stages, so a lost executor never repeats more than one stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +20,28 @@ from quarry.session import discard, output_dir
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in one of the languages that the table names; texts without letters go."""
     found = language.predicted_language(F.col("text"), language_model(docs))
-    return docs.withColumn("_found", found).where(
-        (F.col("_found.language") != language.UNKNOWN) & (F.col("_found.score") >= 0.5)
-    ).drop("_found")
+    return docs.where(found["score"] >= 0.5)
 
 
-def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that of the least ``doc_id``.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc`` with a number, ``row``, that tells repeated rows apart.
 
-    Row numbers tell repeated rows apart; they are the same each time the files are read.
+    Rows of files are named by their place there, which stays the same however the files are read.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_key")
-    found = simhash.near_duplicates(numbered.select(key, "text"), key="_key")
-    extra = found.where("_key <> component_id").select(F.col("_key._row").alias("_row"))
-    return numbered.join(extra, "_row", "left_anti").select(docs.columns)
+    doc = F.struct(*docs.columns).alias("doc")
+    try:
+        return docs.select(doc, F.struct(F.xxhash64("_metadata.file_path"), "_metadata.row_index").alias("row"))
+    except AnalysisException:  # not read from files
+        return docs.select(doc, F.monotonically_increasing_id().alias("row"))
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps one document of each group of near duplicates, that of the least ``doc_id``."""
+    rows = _numbered(docs)
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("key")
+    found = simhash.near_duplicates(rows.select(key, "doc.text"), key="key")
+    extra = found.where("key <> component_id").select("key.row")
+    return rows.join(extra, "row", "left_anti").select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,11 +52,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps all documents and replaces the credentials in them."""
-    text = secrets.redacted(F.col("text"), F.col("secrets"))
-    clean = secrets.with_secrets(docs).withColumn("text", text)
+    found = secrets.with_secrets(docs.select("text", F.struct(*docs.columns).alias("doc")))
+    clean = found.select("doc", secrets.redacted(F.col("text"), F.col("secrets")).alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

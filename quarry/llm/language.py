@@ -3,6 +3,9 @@
 Every language has a probability for each piece of one fixed public vocabulary. The probability of
 a word is the sum over all ways to cut it into pieces, by the forward algorithm, so no single
 tokenisation has to be right. Words are scored in ASCII lower case and in arrays, once per batch.
+
+A background model stands for all languages that are not learned. It knows only how common pieces
+are in the vocabulary's own corpus, by their order: the nth piece has a share of about 1 / n.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from quarry.llm.words import slices
 UNKNOWN = "und"
 LONGEST_PIECE = 16
 LONGEST_WORD = 48  # longer words are scored in runs of this many bytes
+BACKGROUND = 0.05  # share of the background in each language's model, for pieces not seen in it
 PREDICTION = T.StructType([
     T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType()),
 ])
@@ -39,15 +43,21 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 class PieceModel:
-    """Piece probabilities of several languages: ``counts`` has a row per piece, a column per language."""
+    """Piece probabilities of several languages: ``counts`` has a row per piece, a column per language.
+
+    ``pieces`` are in order of their ids. The last column of all scores is that of the background.
+    """
 
     def __init__(self, pieces: list[bytes], languages: list[str], counts: np.ndarray):
         self.languages = languages
         keep = [i for i, piece in enumerate(pieces) if len(piece) <= LONGEST_PIECE]
-        smoothed = counts[keep] + 0.1
+        background = 1 / (np.array(keep, float)[:, None] + 2)
+        background /= background.sum()
+        learned = counts[keep] / np.maximum(counts[keep].sum(0), 1)
+        chances = np.hstack([(1 - BACKGROUND) * learned + BACKGROUND * background, background])
         keys = np.array([self._key(pieces[i]) for i in keep], np.uint64)
         order = np.argsort(keys)
-        self.keys, self.chances = keys[order], (smoothed / smoothed.sum(0))[order]
+        self.keys, self.chances = keys[order], chances[order]
         self.present = np.zeros(1 << 22, bool)
         self.present[self.keys >> np.uint64(42)] = True
 
@@ -59,7 +69,7 @@ class PieceModel:
         return key
 
     def words(self, words: pa.Array) -> np.ndarray:
-        """Log probability of each word in each language."""
+        """Log probability of each word in each language and the background."""
         words = words.cast(pa.large_binary())
         _, offsets, data = words.buffers()
         offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
@@ -71,7 +81,7 @@ class PieceModel:
         nth = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
         starts = offsets[word] + nth * LONGEST_WORD
         lengths = np.minimum(LONGEST_WORD, offsets[word + 1] - starts)
-        scores = np.zeros((len(word), len(self.languages)))
+        scores = np.zeros((len(word), self.chances.shape[1]))
         for length in np.unique(lengths):
             same = np.flatnonzero(lengths == length)
             for block in np.array_split(same, -(-len(same) // 20_000)):
@@ -81,7 +91,7 @@ class PieceModel:
     def _runs(self, data: np.ndarray) -> np.ndarray:
         n, length = data.shape
         data = data.astype(np.uint64) + np.uint64(1)
-        forward = np.zeros((length + 1, n, len(self.languages)))
+        forward = np.zeros((length + 1, n, self.chances.shape[1]))
         forward[0] = 1
         for start in range(length):
             keys = np.zeros(n, np.uint64)
@@ -97,11 +107,13 @@ class PieceModel:
         return np.log(np.maximum(forward[length], 1e-300))
 
     def texts(self, texts: pa.Array) -> np.ndarray:
-        """Log probability of each text in each language."""
+        """Log probability of each text in each language and the background."""
         words, ids, rows = distinct_words(texts)
         scores = self.words(words)
+        # Words with digits, such as codes and keys, belong to no language.
+        scores[pc.match_substring_regex(words, "[0-9]").to_numpy(zero_copy_only=False)] = 0
         return np.stack([
-            np.bincount(rows, scores[ids, k], len(texts)) for k in range(len(self.languages))
+            np.bincount(rows, scores[ids, k], len(texts)) for k in range(self.chances.shape[1])
         ], 1)
 
 
@@ -149,6 +161,7 @@ def fit_languages(
 def predicted_language(text: Column, model: PieceModel) -> Column:
     """Struct (language, score): the likeliest language and its posterior under equal priors.
 
+    The background takes part, so the score is low for a text in a language that was not learned.
     NULL, and a text without a letter, is ``und`` with score 0. So is every text if the model
     has learned no language. On a tie the first language in alphabetical order wins.
     """
@@ -159,11 +172,12 @@ def predicted_language(text: Column, model: PieceModel) -> Column:
                 lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
                 if not model.languages:
                     lettered[:] = False
-                    chances = np.zeros((len(texts), 1))
+                    chances = np.zeros((len(texts), 2))
                 else:
                     chances = model.texts(texts)
-                best = chances.argmax(1)
-                posterior = 1 / np.exp(chances - chances.max(1, keepdims=True)).sum(1)
+                best = chances[:, :-1].argmax(1)
+                highest = chances.max(1)
+                posterior = np.exp(chances[np.arange(len(texts)), best] - highest) / np.exp(chances - highest[:, None]).sum(1)
                 names = np.array([*model.languages, UNKNOWN], object)
                 languages.append(names[np.where(lettered, best, len(names) - 1)])
                 scores.append(np.where(lettered, posterior, 0.0))
