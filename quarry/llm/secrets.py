@@ -86,12 +86,15 @@ def _spans(text: str, order: int, pattern: str, group: int, least: int) -> Colum
     blocks = F.transform(_blocks(pieces), lambda block: F.struct(
         block.alias("pieces"), F.aggregate(block, F.lit(0), length).alias("length")
     ))
-    begins = F.aggregate(
-        blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + block["length"]))
-    )
-    placed = F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), lambda block, begin: F.aggregate(
-        block["pieces"], F.struct(begin.alias("at"), nothing.alias("spans")), place
-    )["spans"]))
+    def placed_in(blocks: Column) -> Column:
+        begins = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + block["length"]))
+        )
+        return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), lambda block, begin: F.aggregate(
+            block["pieces"], F.struct(begin.alias("at"), nothing.alias("spans")), place
+        )["spans"]))
+
+    placed = _once(blocks, placed_in)
     kept = F.transform(F.filter(placed, lambda s: s["size"] >= least), lambda s: s.dropFields("size"))
     return F.when(F.col(text).rlike(pattern), kept).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
