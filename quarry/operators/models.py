@@ -8,13 +8,15 @@ covariance matrix for principal components, and fitted coefficients.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Generator, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,6 +156,16 @@ def with_vector(df: DataFrame, features: Sequence[str], out: str = "features") -
     return df.withColumn(out, array_to_vector(F.array(*[F.col(f).cast("double") for f in features])))
 
 
+def fourier_map(
+    num_features: int, gamma: float, components: int = 256, seed: int = 0,
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The map of ``fourier_features`` as a function from a matrix of rows to one of their new features."""
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(num_features, components))
+    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
+    return lambda x: math.sqrt(2.0 / components) * np.cos(x @ w + b)
+
+
 def fourier_features(
     df: DataFrame, features: Sequence[str], gamma: float, components: int = 256, seed: int = 0,
     out: str = "features",
@@ -165,15 +177,11 @@ def fourier_features(
     The map is a dense (rows x p) by (p x D) product, so it runs as an Arrow-batched pandas UDF
     doing one NumPy matrix product per batch; the D x p projection is a fixed parameter.
     """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), components))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    scale = math.sqrt(2.0 / components)
+    expand = fourier_map(len(features), gamma, components, seed)
 
     @F.pandas_udf("array<double>")
     def project(x: pd.DataFrame) -> pd.Series:
-        z = scale * np.cos(x.to_numpy(dtype=float) @ w + b)
-        return pd.Series(list(z))
+        return pd.Series(list(expand(x.to_numpy(dtype=float))))
 
     packed = F.struct(*[F.col(f).cast("double") for f in features])
     return df.withColumn(out, array_to_vector(project(packed)))
@@ -192,6 +200,113 @@ def fit_linear_svm(train: DataFrame, label: str, c: float, n_rows: int | None =
     return svm.fit(train)
 
 
+def minimum_search(size: int, max_iter: int = 100, tol: float = 1e-6) -> Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]:
+    """L-BFGS from zero: yields points, is sent the value and gradient at each, and returns the best."""
+    x, steps = np.zeros(size), []
+    value, slope = yield x
+    for _ in range(max_iter):
+        direction, shares = -slope, []
+        for move, change in reversed(steps):
+            shares.append(move @ direction / (move @ change))
+            direction = direction - shares[-1] * change
+        if steps:
+            move, change = steps[-1]
+            direction = direction * (move @ change) / (change @ change)
+        for (move, change), share in zip(steps, reversed(shares)):
+            direction = direction + (share - change @ direction / (move @ change)) * move
+        fall, rate = direction @ slope, 1.0 if steps else 1.0 / max(1.0, float(np.linalg.norm(slope)))
+        if fall >= 0:
+            return x
+        new_value, new_slope = yield x + rate * direction
+        while new_value > value + 1e-4 * rate * fall:
+            rate /= 2
+            if rate < 1e-8:
+                return x
+            new_value, new_slope = yield x + rate * direction
+        move, change, gain = rate * direction, new_slope - slope, value - new_value
+        if move @ change > 1e-10 * (change @ change):
+            steps = [*steps[-9:], (move, change)]
+        x, value, slope = x + move, new_value, new_slope
+        if gain <= tol * abs(value):
+            return x
+    return x
+
+
+class FoldSvm(NamedTuple):
+    """A linear SVM fitted without one fold; the last weight is the intercept."""
+
+    c: float
+    fold: int
+    weights: np.ndarray
+    seconds: float  # until it was fitted
+
+
+def _svm_matrix(batch: pd.DataFrame, features: Sequence[str], expand: Callable | None) -> np.ndarray:
+    x = batch[list(features)].to_numpy(float)
+    x = expand(x) if expand else x
+    return np.hstack([x, np.ones((len(x), 1))])
+
+
+def _hinge_sums(train: DataFrame, features: Sequence[str], points: np.ndarray, held_out: np.ndarray, expand: Callable | None) -> np.ndarray:
+    """For each column of ``points``: the summed hinge loss and its gradient over all folds but its own."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((points.shape[1], len(points) + 1))
+        for batch in batches:
+            x, y = _svm_matrix(batch, features, expand), 2 * batch["label"].to_numpy(float)[:, None] - 1
+            loss = 1 - y * (x @ points)
+            active = (loss > 0) & (batch["fold"].to_numpy()[:, None] != held_out)
+            total[:, 0] += np.where(active, loss, 0).sum(0)
+            total[:, 1:] -= (active * y).T @ x
+        yield pd.DataFrame({"model": range(len(total)), "sums": list(total)})
+
+    found = train.mapInPandas(sums, "model int, sums array<double>").groupBy("model").agg(
+        Summarizer.sum(array_to_vector("sums")).alias("sums")
+    ).collect()
+    return np.array([r["sums"].toArray() for r in sorted(found, key=lambda r: r["model"])])
+
+
+def fit_fold_svms(
+    train: DataFrame, features: Sequence[str], cs: Sequence[float], expand: Callable | None = None, max_iter: int = 100,
+) -> list[FoldSvm]:
+    """The SVMs of ``fit_linear_svm`` for each penalty and each ``fold`` of ``train`` left out.
+
+    All are fitted side by side: each pass over the rows (features, ``label``, ``fold``) evaluates the
+    next point of every one. ``expand`` maps the features inside the tasks, so that the wider rows are never stored.
+    """
+    began, counts = time.perf_counter(), dict(train.groupBy("fold").count().collect())
+    size = len(features) if expand is None else expand(np.zeros((1, len(features)))).shape[1]
+    tasks = [(c, fold, sum(counts.values()) - counts[fold]) for c in cs for fold in sorted(counts)]
+    searches = [minimum_search(size + 1, max_iter) for _ in tasks]
+    points, fitted = {i: next(search) for i, search in enumerate(searches)}, {}
+    while points:
+        order = list(points)
+        held_out = np.array([tasks[i][1] for i in order])
+        sums = _hinge_sums(train, features, np.array([points[i] for i in order]).T, held_out, expand)
+        for i, found in zip(order, sums):
+            c, fold, n = tasks[i]
+            inner = np.append(points[i][:-1], 0.0)  # the intercept has no penalty
+            try:
+                points[i] = searches[i].send((found[0] / n + inner @ inner / (2 * c * n), found[1:] / n + inner / (c * n)))
+            except StopIteration as end:
+                del points[i]
+                fitted[i] = FoldSvm(c, fold, end.value, time.perf_counter() - began)
+    return [fitted[i] for i in range(len(tasks))]
+
+
+def held_out_predictions(
+    train: DataFrame, features: Sequence[str], models: Sequence[FoldSvm], expand: Callable | None = None,
+) -> DataFrame:
+    """(c, fold, label, prediction) of each row by the models that were fitted without its fold."""
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = _svm_matrix(batch, features, expand)
+            for model in models:
+                own = (batch["fold"] == model.fold).to_numpy()
+                yield batch.loc[own, ["fold", "label"]].assign(c=model.c, prediction=(x[own] @ model.weights > 0).astype(float))
+
+    return train.mapInPandas(predict, "c double, fold int, label double, prediction double")
+
+
 def fit_forest(train: DataFrame, label: str, num_trees: int = 10, max_depth: int = 30,
                seed: int = 100, features_col: str = "features"):
     """Random forest classifier; each split considers about sqrt(p) random features."""

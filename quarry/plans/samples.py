@@ -4,7 +4,6 @@ with out-of-bag scoring, least squares, principal components, forests and SVMs."
 from __future__ import annotations
 
 import math
-import time
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import hash_uniform, seeded_uniform
 from quarry.operators.models import (
-    accuracy, complete_rows, fit_forest, fit_linear_svm, fold_least_squares, forest_nodes, fourier_features,
-    least_squares, linear_prediction, principal_components, regression_metrics, smaller_forest_hits,
-    standardize, with_vector,
+    accuracy, complete_rows, fit_fold_svms, fit_forest, fit_linear_svm, fold_least_squares, forest_nodes,
+    fourier_features, fourier_map, held_out_predictions, least_squares, linear_prediction, principal_components,
+    regression_metrics, smaller_forest_hits, standardize, with_vector,
 )
 from quarry.operators.relational import dense_index
 from quarry.operators.trees import (
@@ -328,37 +327,28 @@ SVM_GRID = (("linear", 0.001), ("linear", 0.01), ("linear", 0.1),
             ("rbf", 0.001), ("rbf", 0.01), ("rbf", 0.1))
 
 
-def svm_fold_results(spark: SparkSession, tables_dir: str, grid=SVM_GRID, folds: int = 10,
-                     threads: int = 4) -> tuple[list[tuple], dict]:
+def svm_fold_results(spark: SparkSession, tables_dir: str, grid=SVM_GRID, folds: int = 10) -> list[tuple]:
     """Accuracy and fit time of every (kernel, C) candidate on every fold of the training rows.
 
-    Returns ``(fold_rows, inputs)`` where ``fold_rows`` are ``(kernel, c, fold, accuracy,
-    seconds)``. Fits of different candidates and folds run concurrently from a thread pool;
-    each fit is itself a distributed MLlib job.
+    Returns ``(kernel, c, fold, accuracy, seconds)``. The fits of a kernel share their passes over the rows.
     """
-    inputs = {}
-    for kernel in sorted({k for k, _ in grid}):
-        rows = _svm_inputs(spark, tables_dir, kernel)
-        train = stratified_folds(rows.filter(F.col("split") == "train"), folds)
-        inputs[kernel] = (rows, checkpointed(train.select("features", "label", "fold")))
-    counts = {k: dict((r["fold"], r["count"]) for r in t.groupBy("fold").count().collect())
-              for k, (_, t) in inputs.items()}
-
-    def run(task):
-        kernel, c, k = task
-        train = inputs[kernel][1]
-        n = sum(v for f, v in counts[kernel].items() if f != k)
-        t0 = time.perf_counter()
-        model = fit_linear_svm(train.filter(F.col("fold") != k), "label", c, n_rows=n)
-        seconds = time.perf_counter() - t0
-        held_out = model.transform(train.filter(F.col("fold") == k))
-        acc = held_out.agg(accuracy(held_out, "label", "prediction")).first()[0]
-        return (kernel, c, k, float(acc), seconds)
-
-    tasks = [(kernel, c, k) for kernel, c in grid for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        fold_rows = list(pool.map(run, tasks))
-    return fold_rows, inputs
+    rows = scaled_split(spark, tables_dir).filter(F.col("split") == "train")
+    train = checkpointed(stratified_folds(rows, folds).select(*SCALED, F.col(LABEL).cast("double").alias("label"), "fold"))
+
+    def run(kernel: str) -> list[tuple]:
+        if kernel not in ("linear", "rbf"):
+            raise ValueError(f"unknown kernel {kernel!r}")
+        expand = fourier_map(len(SCALED), SVM_GAMMA) if kernel == "rbf" else None
+        models = fit_fold_svms(train, SCALED, [c for k, c in grid if k == kernel], expand)
+        scored = held_out_predictions(train, SCALED, models, expand)
+        found = {
+            (r["c"], r["fold"]): r["accuracy"]
+            for r in scored.groupBy("c", "fold").agg(accuracy(scored, "label", "prediction").alias("accuracy")).collect()
+        }
+        return [(kernel, m.c, m.fold, found[m.c, m.fold], m.seconds) for m in models]
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return [row for results in pool.map(run, dict.fromkeys(k for k, _ in grid)) for row in results]
 
 
 def _summarise(fold_rows: list[tuple]) -> list[tuple]:
@@ -379,10 +369,9 @@ def svm_grid_search(spark: SparkSession, tables_dir: str, out: str | None = None
     """Stratified cross-validated search over kernel and C; the best candidate is refitted on all
     training rows and its train and test accuracy written to a report table."""
     out = out or output_dir(spark, "svm_grid_search")
-    fold_rows, inputs = svm_fold_results(spark, tables_dir, grid, folds)
-    summary = _summarise(fold_rows)
+    summary = _summarise(svm_fold_results(spark, tables_dir, grid, folds))
     best = min(summary, key=lambda r: (r[4], r[0], r[1]))
-    rows, _ = inputs[best[0]]
+    rows = _svm_inputs(spark, tables_dir, best[0])
     train = rows.filter(F.col("split") == "train")
     model = fit_linear_svm(train, "label", best[1])
     scored = model.transform(rows).withColumn("prediction", F.col("prediction").cast("int"))
@@ -396,9 +385,8 @@ def svm_grid_search(spark: SparkSession, tables_dir: str, out: str | None = None
 
 def cv_report(spark: SparkSession, tables_dir: str, grid=SVM_GRID, folds: int = 10) -> DataFrame:
     """Per SVM candidate: mean and population spread of fold accuracy, rank, mean fit time."""
-    fold_rows, _ = svm_fold_results(spark, tables_dir, grid, folds)
     return spark.createDataFrame(
-        _summarise(fold_rows),
+        _summarise(svm_fold_results(spark, tables_dir, grid, folds)),
         "kernel string, c double, mean_test_score double, std_test_score double, "
         "rank_test_score int, mean_fit_seconds double",
     )

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import models
 from quarry.operators.models import regression_metrics, standardize
 from quarry.operators.trees import binary_entropy, grow_trees, information_gain, predict
 from quarry.plans import samples as q
@@ -222,8 +223,6 @@ def test_tree_predictions_follow_its_nodes(spark, data_root):
 
 
 def test_first_trees_cut_at_a_depth_are_a_smaller_forest(spark, data_root):
-    from quarry.operators import models
-
     rows = q._forest_inputs(spark, os.path.join(data_root, "sf0.01")).persist()
     model = models.fit_forest(rows, "label", 7, 5)
     nodes = models.forest_nodes(spark, model)
@@ -256,3 +255,23 @@ def test_grid_searches_rank_their_candidates(spark, data_root, scratch_dir):
     refit = spark.read.parquet(f"{scratch_dir}/refit").first()
     assert (refit.kernel, refit.c) == next((r.kernel, r.c) for r in searched if r["rank"] == 1)
     assert refit.train_accuracy >= majority and all(r.std_test_score >= 0 for r in report)
+
+
+@pytest.mark.parametrize("kernel", ["linear", "rbf"])
+def test_svms_fitted_side_by_side_are_as_good_as_single_ones(spark, data_root, kernel):
+    tables = os.path.join(data_root, "sf0.01")
+    rows = q.stratified_folds(q._svm_inputs(spark, tables, kernel), 2).persist()
+    expand = models.fourier_map(len(q.SCALED), q.SVM_GAMMA) if kernel == "rbf" else None
+    fitted = models.fit_fold_svms(rows.select(*q.SCALED, "label", "fold"), q.SCALED, (0.01, 0.1), expand)
+    assert [(m.c, m.fold) for m in fitted] == [(0.01, 0), (0.01, 1), (0.1, 0), (0.1, 1)]
+    for svm in fitted[1:3]:
+        train = rows.filter(F.col("fold") != svm.fold)
+        single = models.fit_linear_svm(train, "label", svm.c)
+        local = train.select("features", "label").collect()
+        x, y = np.array([r.features.toArray() for r in local]), np.array([2 * r.label - 1 for r in local])
+
+        def cost(weights, intercept):
+            return svm.c * np.maximum(0, 1 - y * (x @ weights + intercept)).sum() + weights @ weights / 2
+
+        assert cost(svm.weights[:-1], svm.weights[-1]) <= 1.01 * cost(single.coefficients.toArray(), single.intercept)
+    rows.unpersist()
