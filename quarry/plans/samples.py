@@ -333,7 +333,9 @@ def svm_fold_results(spark: SparkSession, tables_dir: str, grid=SVM_GRID, folds:
     Returns ``(kernel, c, fold, accuracy, seconds)``. The fits of a kernel share their passes over the rows.
     """
     rows = scaled_split(spark, tables_dir).filter(F.col("split") == "train")
-    train = checkpointed(stratified_folds(rows, folds).select(*SCALED, F.col(LABEL).cast("double").alias("label"), "fold"))
+    dealt = stratified_folds(rows, folds).select(*SCALED, F.col(LABEL).cast("double").alias("label"), "fold")
+    # The rows are few bytes but much work, so they are spread over all cores.
+    train = checkpointed(dealt.repartition(spark.sparkContext.defaultParallelism))
 
     def run(kernel: str) -> list[tuple]:
         if kernel not in ("linear", "rbf"):
