@@ -260,7 +260,7 @@ def test_grid_searches_rank_their_candidates(spark, data_root, scratch_dir):
 @pytest.mark.parametrize("kernel", ["linear", "rbf"])
 def test_svms_fitted_side_by_side_are_as_good_as_single_ones(spark, data_root, kernel):
     tables = os.path.join(data_root, "sf0.01")
-    rows = q.stratified_folds(q._svm_inputs(spark, tables, kernel), 2).persist()
+    rows = q.stratified_folds(q._svm_inputs(spark, tables, kernel), 2).coalesce(1).persist()
     expand = models.fourier_map(len(q.SCALED), q.SVM_GAMMA) if kernel == "rbf" else None
     fitted = models.fit_fold_svms(rows.select(*q.SCALED, "label", "fold"), q.SCALED, (0.01, 0.1), expand)
     assert [(m.c, m.fold) for m in fitted] == [(0.01, 0), (0.01, 1), (0.1, 0), (0.1, 1)]
