@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import models
+from quarry.operators import forests, models
 from quarry.operators.models import regression_metrics, standardize
 from quarry.operators.trees import binary_entropy, grow_trees, information_gain, predict
 from quarry.plans import samples as q
+from quarry.session import scratch_tables
 from tests.sqlcheck import assert_same, duck_rows
 
 CASES = [
@@ -234,6 +235,22 @@ def test_first_trees_cut_at_a_depth_are_a_smaller_forest(spark, data_root):
     assert len(set(found[7, 0])) == 1 and (found[7, 2] != found[7, 5]).any()
 
 
+def test_forests_are_the_same_whether_their_rows_are_spread_or_together(spark, monkeypatch):
+    points = np.random.default_rng(5).uniform(-1, 1, (3000, 2))
+    rows = spark.createDataFrame(
+        [(float(a), float(b), int((a > 0) != (b > 0)), i % 3) for i, (a, b) in enumerate(points)], "a double, b double, y int, fold int"
+    )
+    found = []
+    for most in (10**9, 500):
+        monkeypatch.setattr(forests, "GROUP_ROWS", most)
+        with scratch_tables(spark) as keep:
+            hits = forests.forest_hits(rows, ["a", "b"], "y", 0, (1, 20), (1, 3, 12), keep)
+        found.append({(trees, depth): right for trees, depth, right, held in hits if held == 1000})
+    together, spread = found
+    assert together == spread and len(together) == 6
+    assert together[20, 1] < 700 and together[20, 12] > 950
+
+
 def test_grid_searches_rank_their_candidates(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "sf0.01")
     ids, _, y = _load(tables)
