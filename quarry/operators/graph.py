@@ -15,6 +15,8 @@ from quarry.sources.sinks import bucketed_table
 
 # A source with more links than this has them spread over all tasks when ranks are computed.
 BUSY_LINKS = 1_000_000
+# When triangles are counted, the links between so many of the busiest nodes are sent to all tasks.
+HUBS = 1000
 
 
 def drop_self_loops(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -106,24 +108,39 @@ def average_degree(simple: DataFrame) -> DataFrame:
     )
 
 
-def triangles(simple: DataFrame) -> DataFrame:
+def triangles(simple: DataFrame, hubs: int = HUBS) -> DataFrame:
     """Neighbours and triangles of every node of a simple undirected graph (``u``, ``v``).
 
     Every edge points from the node with fewer neighbours to the one with more, so that even a hub
     linked with everyone has at most sqrt(2 E) edges that leave it. The nodes that the edges of both ends
     lead to close a triangle, and each triangle is found at one edge only.
+
+    Edges of the ``hubs`` nodes with most neighbours lead only to each other, so these few are broadcast.
+    Edges to a hub, which are most of all in many graphs, then need not be brought together with its own.
     """
-    degrees = endpoint_counts(simple, "u", "v")
+    degrees = checkpointed(endpoint_counts(simple, "u", "v"))
     ranked = simple.join(degrees.toDF("u", "du"), "u").join(degrees.toDF("v", "dv"), "v")
     upwards = F.struct("du", "u") < F.struct("dv", "v")
     directed = checkpointed(ranked.select(
         F.when(upwards, F.col("u")).otherwise(F.col("v")).alias("low"),
         F.when(upwards, F.col("v")).otherwise(F.col("u")).alias("high"),
     ))
-    leaving = directed.groupBy("low").agg(F.collect_list("high").alias("to"))
-    closed = directed.join(leaving.toDF("high", "from_high"), "high").join(leaving.toDF("low", "from_low"), "low").select(
+    top = F.broadcast(checkpointed(degrees.orderBy(F.desc("degree"), F.desc("node")).limit(hubs).select("node")))
+    # A fixed number of partitions, as even few lists take long to compare. The joins drop NULL nodes; when
+    # all uses of the lists do so, Spark shuffles them once.
+    parts = int(simple.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = directed.filter(F.col("low").isNotNull()).repartition(parts, "low")
+    leaving = known.groupBy("low").agg(F.collect_list("high").alias("to"))
+    from_hubs = directed.join(top.toDF("low"), "low", "left_semi").groupBy("low").agg(F.collect_list("high"))
+    to_hubs = leaving.select("low", F.explode("to").alias("high"), F.col("to").alias("from_low")).join(
+        F.broadcast(from_hubs.toDF("high", "from_high")), "high"
+    )
+    others = directed.join(top.toDF("high"), "high", "left_anti").join(
+        leaving.toDF("high", "from_high"), "high"
+    ).join(leaving.toDF("low", "from_low"), "low")
+    closed = to_hubs.unionByName(others).select(
         "low", "high", F.array_intersect("from_low", "from_high").alias("third")
-    ).filter(F.size("third") > 0)
+    )
     corners = F.concat(
         F.array(*[F.struct(F.col(c).alias("node"), F.size("third").cast("bigint").alias("n")) for c in ("low", "high")]),
         F.transform("third", lambda node: F.struct(node.alias("node"), F.lit(1).cast("bigint").alias("n"))),

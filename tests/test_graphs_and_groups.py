@@ -66,7 +66,16 @@ def test_triangles_match_all_triples(spark, pairs):
     near = neighbours_of(pairs)
     expected = {(n, len(to), sum(b in near[a] for a, b in itertools.combinations(to, 2))) for n, to in near.items()}
     simple = undirected_simple(spark.createDataFrame(pairs, "src long, dst long"))
-    assert {tuple(r) for r in triangles(simple).collect()} == expected
+    for hubs in (0, 3, 1000):
+        assert {tuple(r) for r in triangles(simple, hubs).collect()} == expected
+
+
+def test_links_to_hubs_are_not_shuffled_to_them(spark):
+    rows = [(0, i) for i in range(1, 2000)] + [(1, i) for i in range(2, 2000)]  # everyone is linked with two hubs
+    found = triangles(undirected_simple(spark.createDataFrame(rows, "src long, dst long")), hubs=2)
+    assert {tuple(r) for r in found.filter("node < 3").collect()} == {(0, 1999, 1998), (1, 1999, 1998), (2, 2, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.count("rightHint=(strategy=broadcast)") >= 2
 
 
 @pytest.mark.parametrize("large", [1_000_000, 10])
