inventory_lines: only the lines of repeated responses are shuffled

Symptom: inventory_lines wrote 65 MB of shuffle data for 0.02 GB of input.
Evidence: All 907,000 lines were shuffled and sorted to drop those of repeated responses, which are 13,000.
Fix: Repeated responses are found by their keys alone, and a bounded set of hash values (a million at most) is broadcast. Lines of other responses are written by the tasks that read them; the table is read three times for this, once for the keys only.
Effect: at 1 GB of input CPU 225 -> 193 s, shuffle 0.70 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 646 -> 395 s, shuffle 4.22 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.91 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 503 -> 79 MB; with hot keys, at 1 GB of input CPU 213 -> 200 s, shuffle 0.70 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 38 MB.

@@ -20,6 +20,7 @@ from quarry.sources.sinks import export_graph, write_table
 from quarry.sources.tables import read_table
 
 LINE_COLUMNS = ["set_num", "fetched_at", "line_no", "quantity", "part_num", "part_name", "rgb"]
+SLOTS = 1_000_000  # a bound on what is broadcast to find repeated responses, however many there are
 
 
 def flatten_lines(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -49,9 +50,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def inventory_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every distinct response, read with the declared nested schema.
 
-    Responses are flattened inside the scan tasks; only flat line rows are shuffled.
+    Responses are flattened inside the scan tasks. Most occur once, and their lines stay there; lines are
+    shuffled only if their response shares its slot, one of ``SLOTS`` hash values, with a repeated one.
     """
-    return distinct_lines(flatten_lines(read_table(spark, tables_dir, "set_inventories")))
+    key = ["set_num", "fetched_at"]
+    slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS)).alias("slot")
+    responses = read_table(spark, tables_dir, "set_inventories")
+    repeated = F.broadcast(responses.groupBy(*key).count().filter("count > 1").select(slot).distinct())
+    placed = responses.select("*", slot)
+    once, again = (placed.join(repeated, "slot", how) for how in ("left_anti", "left_semi"))
+    return flatten_lines(once).unionByName(distinct_lines(flatten_lines(again)))
 
 
 def latest_lines(responses: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections import deque
+from collections import Counter, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.graph import average_degree, bfs_distance_stats, undirected_simple
 from quarry.plans import inventory as q
+from quarry.sources.tables import SCHEMAS, table_path
 from tests.sqlcheck import assert_same, duck_rows
 
 CASES = [
@@ -28,6 +30,26 @@ def test_matches_sql(spark, data_root, fn, sql, sf):
     assert_same(fn(spark, tables), sql, tables)
 
 
+def test_only_repeated_responses_are_shuffled(spark, scratch_dir):
+    def line(part):
+        return (1, (part, None), None)
+
+    rows = [("a", 1, [line("x"), line("y")]), ("a", 2, [line("x")]), ("b", 1, [line("z"), None]), ("c", 1, []), ("d", 1, None)]
+    rows += [rows[0], rows[0], ("e", None, [line("x")]), ("e", None, [line("x"), line("y")]), (None, 1, [line("x")])]
+    spark.createDataFrame(rows, SCHEMAS["set_inventories"].replace("TIMESTAMP", "INT")).withColumn(
+        "fetched_at", F.timestamp_seconds("fetched_at")
+    ).write.parquet(table_path(scratch_dir, "set_inventories"))
+    found = q.inventory_lines(spark, scratch_dir)
+    assert Counter((r.set_num, r.fetched_at and r.fetched_at.second, r.line_no, r.part_num) for r in found.collect()) == Counter([
+        ("a", 1, 0, "x"), ("a", 1, 1, "y"), ("a", 2, 0, "x"), ("b", 1, 0, "z"), ("b", 1, 1, None),
+        ("e", None, 0, "x"), ("e", None, 1, "y"), (None, 1, 0, "x"),
+    ])
+    once = found._jdf.queryExecution().optimizedPlan().children().head()
+    assert "LeftAnti" in once.toString() and "line_no" not in "".join(
+        text for text in once.toString().splitlines() if "Aggregate" in text
+    )
+
+
 def _brute_force(pairs):
     adj: dict = {}
     for u, v in pairs:
